@@ -78,9 +78,7 @@ class KeyedTable:
 
     def _replace_contents(self, table: DataFrame) -> None:
         staged = self._stage(table, "merged")
-        staged.createOrReplaceTempView("_taxiwave_merged")
-        self.spark.sql(f"INSERT OVERWRITE TABLE {_quote(self.name)} SELECT * FROM _taxiwave_merged")
-        self.spark.catalog.dropTempView("_taxiwave_merged")
+        staged.write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
 
     def merge(self, new_rows: DataFrame,
@@ -120,21 +118,22 @@ class AppendTable:
             f"CREATE TABLE IF NOT EXISTS {_quote(self.name)} "
             f"({_ddl(self.schema)}, `{self.RUN}` string, `{self.BATCH}` bigint) USING parquet "
             f"PARTITIONED BY (`{self.RUN}`, `{self.BATCH}`) LOCATION '{self.location}'")
-        self.spark.sql(f"MSCK REPAIR TABLE {_quote(self.name)}")
+        return self
+
+    def recover(self) -> AppendTable:
+        """Register batches that runs of another session wrote at the location."""
+        self.spark.sql(f"ALTER TABLE {_quote(self.name)} RECOVER PARTITIONS")
         return self
 
     def write_batch(self, rows: DataFrame, run_id: str, batch_id: int) -> None:
         """Write one micro-batch; writing the same ``(run_id, batch_id)`` again
         replaces it instead of adding a second copy."""
-        view = f"_taxiwave_batch_{uuid.uuid4().hex[:8]}"
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .createOrReplaceTempView(view)
-        cols = ", ".join(f"`{f.name}`" for f in self.schema.fields)
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {_quote(self.name)} "
-            f"PARTITION (`{self.RUN}` = '{run_id}', `{self.BATCH}` = {int(batch_id)}) "
-            f"SELECT {cols} FROM {view}")
-        self.spark.catalog.dropTempView(view)
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
+                          F.lit(run_id).alias(self.RUN),
+                          F.lit(int(batch_id)).cast("bigint").alias(self.BATCH))
+        # Dynamic partition overwrite replaces only this batch's partition.
+        out.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        out.write.insertInto(self.name, overwrite=True)
 
     def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
