@@ -45,6 +45,11 @@ def green_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_topic_stream(spark, data_dir, "green_topic.parquet")
 
 
+def topic_partitions(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The ``topic, partition`` pairs of a topic dump: the topic's metadata."""
+    return topics.read_topic(spark, data_dir, table, ("topic", "partition")).distinct()
+
+
 def decode_timed_rides(batch: DataFrame) -> DataFrame:
     """Decodable ride records with an event time, from a micro-batch of topic rows."""
     return topics.ride_records(batch, distinct=False).where(
@@ -86,13 +91,18 @@ def _empty_table(spark: SparkSession, name: str, schema: T.StructType, key) -> K
 
 
 def _window_resume(spark: SparkSession, stream: DataFrame, decode, spec: WindowJobSpec,
-                   sink: KeyedTable, starts: DataFrame) -> None:
-    """Run a windowed job up to the saved positions, stop, and resume from them."""
+                   sink: KeyedTable, starts: DataFrame, partitions: DataFrame) -> None:
+    """Run a windowed job up to the saved positions, stop, and resume from them.
+
+    The stopped run leaves its open windows and its unsettled records in the
+    state folder; the resumed run reads from the saved positions to the end
+    of the topic, continuing that state.
+    """
     state = fresh_dir(spark, "state")
     run_per_record_job(spark, at_positions(stream, ends=starts), decode, spec, sink, state,
-                       fresh_dir(spark, "checkpoint"))
+                       fresh_dir(spark, "checkpoint"), partitions=partitions)
     run_per_record_job(spark, at_positions(stream, starts=starts), decode, spec, sink, state,
-                       fresh_dir(spark, "checkpoint"))
+                       fresh_dir(spark, "checkpoint"), partitions=partitions, settle_at_end=True)
 
 
 def hourly_zone_revenue_resume(spark: SparkSession, data_dir: str,
@@ -102,7 +112,7 @@ def hourly_zone_revenue_resume(spark: SparkSession, data_dir: str,
     sink = _empty_table(spark, "zone_revenue_hourly", schemas.ZONE_REVENUE, schemas.ZONE_REVENUE_KEY)
     starts = saved_positions(spark, data_dir, "hourly_zone_revenue", checkpoint)
     _window_resume(spark, ride_stream(spark, data_dir), decode_timed_rides, HOURLY_ZONE_REVENUE,
-                   sink, starts)
+                   sink, starts, topic_partitions(spark, data_dir, "ride_topic"))
     return sink.read()
 
 
@@ -113,7 +123,7 @@ def green_zone_sessions_resume(spark: SparkSession, data_dir: str,
     sink = _empty_table(spark, "zone_sessions_5m", schemas.ZONE_SESSIONS, schemas.ZONE_SESSIONS_KEY)
     starts = saved_positions(spark, data_dir, "green_session_5m", checkpoint)
     _window_resume(spark, green_stream(spark, data_dir), decode_timed_green, ZONE_SESSIONS_5M,
-                   sink, starts)
+                   sink, starts, topic_partitions(spark, data_dir, "green_topic"))
     return sink.read()
 
 
@@ -156,7 +166,9 @@ def full_replay_upsert(spark: SparkSession, data_dir: str, replays: int = 1) ->
     for _ in range(replays + 1):
         run_per_record_job(spark, ride_stream(spark, data_dir), decode_timed_rides,
                            HOURLY_ZONE_REVENUE, sink, fresh_dir(spark, "state"),
-                           fresh_dir(spark, "checkpoint"))
+                           fresh_dir(spark, "checkpoint"),
+                           partitions=topic_partitions(spark, data_dir, "ride_topic"),
+                           settle_at_end=True)
     return sink.read()
 
 
@@ -182,6 +194,8 @@ def green_jobs_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
         sink = _empty_table(spark, job, schema, key)
         proc = run_per_record_job(spark, green_stream(spark, data_dir), decode_timed_green,
                                   replace(spec, complete=True), sink, fresh_dir(spark, "state"),
-                                  fresh_dir(spark, "checkpoint"))
+                                  fresh_dir(spark, "checkpoint"),
+                                  partitions=topic_partitions(spark, data_dir, "green_topic"),
+                                  settle_at_end=True)
         rows.append((job, proc.records_read(), sink.read().count()))
     return spark.createDataFrame(rows, "job string, records_read bigint, rows_written bigint")

@@ -49,24 +49,30 @@ def _start(stream: DataFrame, each: Callable[[DataFrame, int], None], checkpoint
 def run_per_record_job(spark: SparkSession, stream: DataFrame,
                        decode: Callable[[DataFrame], DataFrame], spec: WindowJobSpec,
                        sink: KeyedTable, state_dir: str, checkpoint: str,
-                       available_now: bool = True, processing_time: str | None = "10 seconds"
+                       available_now: bool = True, processing_time: str | None = "10 seconds",
+                       partitions: DataFrame | None = None, settle_at_end: bool = False
                        ) -> PerRecordWindows:
     """Run a windowed job with the per-record watermark rule.
 
     ``decode`` turns a micro-batch of topic rows into records carrying
-    ``event_ts`` and the spec's keys and amount. With ``available_now`` the
-    call returns once everything available has been processed.
+    ``event_ts`` and the spec's keys and amount. ``partitions`` lists the
+    topic's ``topic, partition`` pairs (see :meth:`PerRecordWindows.process`).
+    With ``available_now`` the call returns once everything available has
+    been processed; ``settle_at_end`` then declares the input complete, as
+    for a replay of a whole topic.
     """
     proc = PerRecordWindows(spark, spec, state_dir, sink)
     run_id = run_id_for(checkpoint)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         read = batch.select("topic", "partition", "offset").distinct().count()
-        proc.process(decode(batch), run_id, batch_id, read)
+        proc.process(decode(batch), run_id, batch_id, read, partitions=partitions)
 
     q = _start(stream, each, checkpoint, available_now, processing_time)
     if available_now:
         q.awaitTermination()
+        if settle_at_end:
+            proc.settle_all(run_id)
     return proc
 
 

@@ -8,17 +8,29 @@ query: it is the ``foreachBatch`` function of the query.
 State lives in the job's state folder (under the shared working folder):
 
 * ``progress`` - one row per applied micro-batch: state version, the run and
-  batch it came from, and the largest event time seen so far;
-* ``windows/v=N`` - the open windows (or sessions) after version ``N``.
-
-Each batch reads the state of the previous version, computes each record's
-``m`` (the largest earlier event time: the batch's own arrival order on top
-of the carried maximum), drops late records, folds the rest into the open
-windows, writes closed windows to the keyed sink and stores the next state.
-A batch Spark replays after a failure is recognised by its run and batch id
-and skipped; a batch that failed half-way is recomputed from the same
-previous version, and every sink write replaces rows by key, so replays
-leave the same tables.
+  batch it came from, and the largest settled event time;
+* ``windows/v=N`` - the open windows (or sessions) after version ``N``;
+* ``pending/v=N`` - records read but not yet settled (see below);
+* ``frontier/v=N`` - per topic partition, the latest arrival time read.
+
+A record's ``m`` (the largest event time among earlier arrivals) is final
+only once no earlier arrival can still come. Arrival times grow with the
+offset inside a topic partition, so every future record of a partition
+arrives at or after the latest time already read from it. Records that
+arrived before the slowest partition's latest time are *settled*: each
+batch settles them in arrival order on top of the carried maximum, drops
+the late ones and folds the rest into the open windows. Newer records wait
+in ``pending``; there are few of them, as many as the partitions' lag
+behind each other. This keeps the result independent of how the topic is
+cut into micro-batches, and of stops and restarts at any offsets. When the
+input is known to be complete, :meth:`PerRecordWindows.settle_all` settles
+the rest.
+
+Windows are written once the settled maximum minus the delay passes their
+end. A batch Spark replays after a failure is recognised by its run and
+batch id and skipped; a batch that failed half-way is recomputed from the
+same previous version, and every sink write replaces rows by key, so
+replays leave the same tables.
 """
 
 from __future__ import annotations
@@ -114,21 +126,69 @@ class PerRecordWindows:
         return None if last is None else last["max_us"]
 
     # -- processing ---------------------------------------------------------
+    def _read_version(self, part: str, version: int | None) -> DataFrame | None:
+        if version is None:
+            return None
+        try:
+            return self.spark.read.parquet(f"{self.state_dir}/{part}/v={version}")
+        except AnalysisException:
+            return None
+
+    def _record_columns(self) -> list[str]:
+        cols = ["topic", "partition", "offset", "timestamp", "event_ts", *self.spec.keys]
+        if self.spec.amount:
+            cols.append(self.spec.amount)
+        return cols
+
     def process(self, records: DataFrame, run_id: str, batch_id: int,
-                records_read: int | None = None) -> None:
-        """Apply one micro-batch of decoded records carrying ``event_ts``."""
+                records_read: int | None = None, partitions: DataFrame | None = None,
+                settle_all: bool = False) -> None:
+        """Apply one micro-batch of decoded records carrying ``event_ts``.
+
+        ``partitions`` lists the topic's ``topic, partition`` pairs; until
+        every one of them has been read from, nothing settles. Without it,
+        the partitions read so far are taken as all of them. With
+        ``settle_all`` the input is complete and every record settles.
+        """
         if self.applied(run_id, batch_id):
             return
         last = self._last()
+        prev_version = None if last is None else last["version"]
         version = 0 if last is None else last["version"] + 1
         prev_max = None if last is None else last["max_us"]
-        prev = self._windows(None if last is None else last["version"])
+        prev = self._windows(prev_version)
+
+        fresh = records.where(F.col("event_ts").isNotNull()).select(*self._record_columns())
+        pending = self._read_version("pending", prev_version)
+        candidates = fresh if pending is None else pending.unionByName(fresh)
+
+        # The latest arrival time read from each partition.
+        arrival_us = F.unix_micros(F.col("timestamp"))
+        seen = fresh.groupBy("topic", "partition").agg(F.max(arrival_us).alias("last_us"))
+        old_frontier = self._read_version("frontier", prev_version)
+        frontier = (seen if old_frontier is None else old_frontier.unionByName(seen)) \
+            .groupBy("topic", "partition").agg(F.max("last_us").alias("last_us")) \
+            .checkpoint(eager=True)
+        if settle_all:
+            settle_before = None
+        else:
+            known = frontier if partitions is None else partitions.select(
+                "topic", "partition").distinct().join(frontier, ["topic", "partition"], "left")
+            row = known.agg(F.min("last_us").alias("low"),
+                            F.count_if(F.col("last_us").isNull()).alias("unread")).first()
+            # A partition not read from yet may still deliver anything.
+            settle_before = row["low"] if row["low"] is not None and row["unread"] == 0 else -(2 ** 62)
+        if settle_before is None:
+            settled, waiting = candidates, candidates.limit(0)
+        else:
+            settled = candidates.where(arrival_us < F.lit(settle_before))
+            waiting = candidates.where(arrival_us >= F.lit(settle_before))
+        settled = settled.checkpoint(eager=True)
 
-        timed = records.where(F.col("event_ts").isNotNull())
-        batch_max = timed.agg(F.max(F.unix_micros(F.col("event_ts").cast("timestamp")))).first()[0]
+        batch_max = settled.agg(F.max(F.unix_micros(F.col("event_ts").cast("timestamp")))).first()[0]
         new_max = max([v for v in (prev_max, batch_max) if v is not None], default=None)
 
-        with_m = lateness.with_max_before(timed, "event_ts")
+        with_m = lateness.with_max_before(settled, "event_ts")
         m_us = F.greatest(F.unix_micros(F.col("m").cast("timestamp")),
                           F.lit(prev_max).cast(T.LongType()))
         t_us = F.unix_micros(F.col("event_ts").cast("timestamp"))
@@ -148,8 +208,21 @@ class PerRecordWindows:
             self._fold_sessions(kept, prev, new_max, version)
         else:
             self._fold_windows(kept, prev, new_max, version)
+        waiting.write.mode("overwrite").parquet(f"{self.state_dir}/pending/v={version}")
+        frontier.write.mode("overwrite").parquet(f"{self.state_dir}/frontier/v={version}")
         self._commit(version, run_id, batch_id, new_max, records_read)
 
+    def settle_all(self, run_id: str) -> None:
+        """Settle every pending record: the input is complete.
+
+        Recorded as batch ``-1`` of ``run_id``, so it is applied once.
+        """
+        last = self._last()
+        pending = self._read_version("pending", None if last is None else last["version"])
+        if pending is None:
+            return
+        self.process(pending.limit(0), run_id, -1, 0, settle_all=True)
+
     # -- tumbling windows ---------------------------------------------------
     def _window_aggs(self) -> list[Column]:
         aggs = [F.count(F.lit(1)).alias("_n")]
