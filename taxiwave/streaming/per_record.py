@@ -169,7 +169,8 @@ class PerRecordWindows:
         frontier = (seen if old_frontier is None else old_frontier.unionByName(seen)) \
             .groupBy("topic", "partition").agg(F.max("last_us").alias("last_us")) \
             .checkpoint(eager=True)
-        if settle_all:
+        if settle_all or self.spec.complete:
+            # A job that drops nothing needs no arrival order.
             settle_before = None
         else:
             known = frontier if partitions is None else partitions.select(
@@ -183,12 +184,14 @@ class PerRecordWindows:
         else:
             settled = candidates.where(arrival_us < F.lit(settle_before))
             waiting = candidates.where(arrival_us >= F.lit(settle_before))
-        settled = settled.checkpoint(eager=True)
+        if not self.spec.complete:
+            settled = settled.checkpoint(eager=True)
 
         batch_max = settled.agg(F.max(F.unix_micros(F.col("event_ts").cast("timestamp")))).first()[0]
         new_max = max([v for v in (prev_max, batch_max) if v is not None], default=None)
 
-        with_m = lateness.with_max_before(settled, "event_ts")
+        with_m = settled.withColumn("m", F.lit(None).cast(T.TimestampType())) if self.spec.complete \
+            else lateness.with_max_before(settled, "event_ts")
         m_us = F.greatest(F.unix_micros(F.col("m").cast("timestamp")),
                           F.lit(prev_max).cast(T.LongType()))
         t_us = F.unix_micros(F.col("event_ts").cast("timestamp"))
