@@ -196,6 +196,6 @@ def green_jobs_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
                                   replace(spec, complete=True), sink, fresh_dir(spark, "state"),
                                   fresh_dir(spark, "checkpoint"),
                                   partitions=topic_partitions(spark, data_dir, "green_topic"),
-                                  settle_at_end=True)
+                                  settle_at_end=True, count_read=True)
         rows.append((job, proc.records_read(), sink.read().count()))
     return spark.createDataFrame(rows, "job string, records_read bigint, rows_written bigint")

@@ -88,6 +88,8 @@ class KeyedTable:
         ``combine(stored, staged)`` builds the table after the merge; by
         default staged rows replace stored rows with the same key.
         """
+        if new_rows.isEmpty():
+            return
         staged = self._stage(new_rows, "new")
         stored = self.read()
         merged = combine(stored, staged) if combine else merge_ops.upsert(stored, staged, self.key)

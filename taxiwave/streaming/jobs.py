@@ -50,8 +50,8 @@ def run_per_record_job(spark: SparkSession, stream: DataFrame,
                        decode: Callable[[DataFrame], DataFrame], spec: WindowJobSpec,
                        sink: KeyedTable, state_dir: str, checkpoint: str,
                        available_now: bool = True, processing_time: str | None = "10 seconds",
-                       partitions: DataFrame | None = None, settle_at_end: bool = False
-                       ) -> PerRecordWindows:
+                       partitions: DataFrame | None = None, settle_at_end: bool = False,
+                       count_read: bool = False) -> PerRecordWindows:
     """Run a windowed job with the per-record watermark rule.
 
     ``decode`` turns a micro-batch of topic rows into records carrying
@@ -59,13 +59,14 @@ def run_per_record_job(spark: SparkSession, stream: DataFrame,
     topic's ``topic, partition`` pairs (see :meth:`PerRecordWindows.process`).
     With ``available_now`` the call returns once everything available has
     been processed; ``settle_at_end`` then declares the input complete, as
-    for a replay of a whole topic.
+    for a replay of a whole topic. With ``count_read`` every micro-batch also
+    records how many distinct topic records it read.
     """
     proc = PerRecordWindows(spark, spec, state_dir, sink)
     run_id = run_id_for(checkpoint)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        read = batch.select("topic", "partition", "offset").distinct().count()
+        read = batch.select("topic", "partition", "offset").distinct().count() if count_read else None
         proc.process(decode(batch), run_id, batch_id, read, partitions=partitions)
 
     q = _start(stream, each, checkpoint, available_now, processing_time)

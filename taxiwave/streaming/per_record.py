@@ -74,6 +74,11 @@ class WindowJobSpec:
     key_types: dict[str, T.DataType] = field(default_factory=lambda: {"PULocationID": T.IntegerType()})
 
 
+FRONTIER = T.StructType([T.StructField("topic", T.StringType()),
+                         T.StructField("partition", T.IntegerType()),
+                         T.StructField("last_us", T.LongType())])
+
+
 def _us(seconds: float) -> int:
     return int(round(seconds * 1_000_000))
 
@@ -162,36 +167,38 @@ class PerRecordWindows:
         pending = self._read_version("pending", prev_version)
         candidates = fresh if pending is None else pending.unionByName(fresh)
 
-        # The latest arrival time read from each partition.
+        # The latest arrival time read from each partition: one row per topic
+        # partition, small enough to bring to the driver.
         arrival_us = F.unix_micros(F.col("timestamp"))
         seen = fresh.groupBy("topic", "partition").agg(F.max(arrival_us).alias("last_us"))
         old_frontier = self._read_version("frontier", prev_version)
-        frontier = (seen if old_frontier is None else old_frontier.unionByName(seen)) \
-            .groupBy("topic", "partition").agg(F.max("last_us").alias("last_us")) \
-            .checkpoint(eager=True)
+        frontier_rows = ((seen if old_frontier is None else old_frontier.unionByName(seen))
+                         .groupBy("topic", "partition").agg(F.max("last_us").alias("last_us"))
+                         .collect())
+        frontier = {(r["topic"], r["partition"]): r["last_us"] for r in frontier_rows}
         if settle_all or self.spec.complete:
             # A job that drops nothing needs no arrival order.
             settle_before = None
         else:
-            known = frontier if partitions is None else partitions.select(
-                "topic", "partition").distinct().join(frontier, ["topic", "partition"], "left")
-            row = known.agg(F.min("last_us").alias("low"),
-                            F.count_if(F.col("last_us").isNull()).alias("unread")).first()
+            known = (set(frontier) if partitions is None else
+                     {(r["topic"], r["partition"]) for r in
+                      partitions.select("topic", "partition").distinct().collect()})
             # A partition not read from yet may still deliver anything.
-            settle_before = row["low"] if row["low"] is not None and row["unread"] == 0 else -(2 ** 62)
+            unread = any(frontier.get(k) is None for k in known)
+            settle_before = -(2 ** 62) if unread or not known else min(frontier[k] for k in known)
         if settle_before is None:
             settled, waiting = candidates, candidates.limit(0)
         else:
             settled = candidates.where(arrival_us < F.lit(settle_before))
             waiting = candidates.where(arrival_us >= F.lit(settle_before))
         if not self.spec.complete:
+            # Decoded once: the range cut samples it and then reads it again.
             settled = settled.checkpoint(eager=True)
 
-        batch_max = settled.agg(F.max(F.unix_micros(F.col("event_ts").cast("timestamp")))).first()[0]
-        new_max = max([v for v in (prev_max, batch_max) if v is not None], default=None)
-
         with_m = settled.withColumn("m", F.lit(None).cast(T.TimestampType())) if self.spec.complete \
             else lateness.with_max_before(settled, "event_ts")
+        batch_max = with_m.agg(F.max(F.unix_micros(F.col("event_ts").cast("timestamp")))).first()[0]
+        new_max = max([v for v in (prev_max, batch_max) if v is not None], default=None)
         m_us = F.greatest(F.unix_micros(F.col("m").cast("timestamp")),
                           F.lit(prev_max).cast(T.LongType()))
         t_us = F.unix_micros(F.col("event_ts").cast("timestamp"))
@@ -212,7 +219,8 @@ class PerRecordWindows:
         else:
             self._fold_windows(kept, prev, new_max, version)
         waiting.write.mode("overwrite").parquet(f"{self.state_dir}/pending/v={version}")
-        frontier.write.mode("overwrite").parquet(f"{self.state_dir}/frontier/v={version}")
+        (self.spark.createDataFrame(frontier_rows, FRONTIER).coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.state_dir}/frontier/v={version}"))
         self._commit(version, run_id, batch_id, new_max, records_read)
 
     def settle_all(self, run_id: str) -> None:

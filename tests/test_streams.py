@@ -45,7 +45,7 @@ def test_per_record_stream_over_several_batches_equals_batch_form(spark, smalles
         spark, stream, restarts.decode_timed_rides, restarts.HOURLY_ZONE_REVENUE, sink,
         str(tmp_path / "state"), str(tmp_path / "checkpoint"),
         partitions=restarts.topic_partitions(spark, str(tmp_path), "ride_topic"),
-        settle_at_end=True)
+        settle_at_end=True, count_read=True)
     assert proc.records_read() == read_table(spark, smallest, "ride_topic").select(
         "partition", "offset").distinct().count()
     assert_same_rows(sink.read().collect(),
