@@ -172,11 +172,6 @@ def full_replay_upsert(spark: SparkSession, data_dir: str, replays: int = 1) ->
     return sink.read()
 
 
-def hourly_zone_revenue_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagship stream job run once over the rides topic; its keyed table."""
-    return full_replay_upsert(spark, data_dir, replays=0)
-
-
 FAN_OUT_JOBS = {
     "green_zone_trips_5m": (ZONE_TRIPS_5M, schemas.ZONE_TRIPS, schemas.ZONE_TRIPS_KEY),
     "green_zone_sessions": (ZONE_SESSIONS_5M, schemas.ZONE_SESSIONS, schemas.ZONE_SESSIONS_KEY),

@@ -94,15 +94,17 @@ def exact_stream_revenue(rides: DataFrame, size_seconds: int, delay_seconds: flo
     return lateness.closed_windows(result, rides, "event_ts", end, delay_seconds)
 
 
-def hourly_zone_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly zone revenue job as a stream with a 5-second watermark writes it:
-    late records dropped, only closed windows."""
+def hourly_zone_revenue_as_streamed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table the hourly zone revenue stream job leaves (5-second watermark,
+    late records dropped, only closed windows), computed in batch from the
+    recorded topic."""
     return exact_stream_revenue(timed_rides(spark, data_dir, distinct=False), HOUR, DELAY_SECONDS)
 
 
-def hourly_zone_revenue_late_correction(spark: SparkSession, data_dir: str,
-                                        allowed_lateness_seconds: int = 600) -> DataFrame:
-    """Hourly zone revenue that still accepts records up to an allowed lateness.
+def hourly_zone_revenue_late_correction_as_streamed(
+        spark: SparkSession, data_dir: str, allowed_lateness_seconds: int = 600) -> DataFrame:
+    """Hourly zone revenue that still accepts records up to an allowed lateness,
+    computed in batch from the recorded topic.
 
     The keyed table after every correction: windows stay open for the
     watermark delay plus the allowed lateness, and each update replaces the
@@ -119,20 +121,26 @@ def arrival_midpoint(records: DataFrame) -> Column:
         F.min(us) + F.floor((F.max(us) - F.min(us)) / 2))).scalar()
 
 
-def ten_second_zone_revenue(spark: SparkSession, data_dir: str,
-                            start_time: _dt.datetime | None = None) -> DataFrame:
-    """Demo job: 10-second zone revenue over messages arriving after the job starts.
+def latest_offsets_at(spark: SparkSession, data_dir: str,
+                      start_time: _dt.datetime | None = None) -> DataFrame:
+    """Where a reader started at ``start_time`` at the latest offsets begins.
 
     Each partition is read from just past its last message stamped before
     ``start_time``. Without one, the job is taken to have started midway
     through the recording (the midpoint of the message timestamps).
     """
-    recs = timed_rides(spark, data_dir)
     raw = topics.distinct_records(
         topics.read_topic(spark, data_dir, TOPIC_TABLE, ("topic", "partition", "offset", "timestamp")))
     start = F.lit(start_time) if start_time is not None else arrival_midpoint(raw)
-    starts = topics.offsets_after_latest_before(raw, start)
-    read = topics.from_positions(recs, starts)
+    return topics.offsets_after_latest_before(raw, start)
+
+
+def ten_second_zone_revenue_as_streamed(spark: SparkSession, data_dir: str,
+                                        start_time: _dt.datetime | None = None) -> DataFrame:
+    """The demo job's table (10-second windows over messages arriving after the
+    job starts at the latest offsets), computed in batch from the recorded topic."""
+    read = topics.from_positions(timed_rides(spark, data_dir),
+                                 latest_offsets_at(spark, data_dir, start_time))
     return exact_stream_revenue(read, 10, DELAY_SECONDS)
 
 
@@ -273,8 +281,9 @@ def processed_event_columns(rides: DataFrame) -> DataFrame:
         to_wall_clock(F.timestamp_millis(F.col("tpep_pickup_datetime"))).alias("pickup_datetime"))
 
 
-def ride_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows the pass-through job appends: four decoded fields and the pickup time."""
+def ride_pass_through_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the pass-through job appends, computed in batch: four decoded
+    fields and the pickup time."""
     return processed_event_columns(ride_records(spark, data_dir).where(F.col("decodable")))
 
 

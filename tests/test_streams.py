@@ -49,7 +49,7 @@ def test_per_record_stream_over_several_batches_equals_batch_form(spark, smalles
     assert proc.records_read() == read_table(spark, smallest, "ride_topic").select(
         "partition", "offset").distinct().count()
     assert_same_rows(sink.read().collect(),
-                     rides.hourly_zone_revenue_stream(spark, smallest).collect(), "stream")
+                     rides.hourly_zone_revenue_as_streamed(spark, smallest).collect(), "stream")
 
 
 def at(seconds: float) -> dt.datetime:
