@@ -24,7 +24,7 @@ from ..streaming.jobs import run_append_job, run_per_record_job
 from ..streaming.per_record import WindowJobSpec
 from ..streaming.sources import at_positions, file_topic_stream
 from . import rides
-from .results import result_table
+from .results import append_table, rejects_table, result_table
 
 # What each windowed job computes.
 HOURLY_ZONE_REVENUE = WindowJobSpec(3600, count_name="num_trips", amount="total_amount",
@@ -128,11 +128,22 @@ def green_zone_sessions_resume(spark: SparkSession, data_dir: str,
 
 
 def _append_table(spark: SparkSession) -> AppendTable:
-    import uuid
+    return append_table(spark)
 
-    tag = uuid.uuid4().hex[:10]
-    return AppendTable(spark, f"processed_events_{tag}", fresh_dir(spark, "processed_events"),
-                       schemas.PROCESSED_EVENTS).create_if_absent()
+
+def ride_batch_rejects(batch: DataFrame) -> DataFrame:
+    """Ride records of a micro-batch that the windowed jobs leave out."""
+    return topics.ride_reject_rows(topics.distinct_records(batch))
+
+
+def ride_batch_undecodable(batch: DataFrame) -> DataFrame:
+    """Ride records of a micro-batch that are not JSON objects."""
+    return topics.ride_reject_rows(topics.distinct_records(batch), require_event_time=False)
+
+
+def green_batch_rejects(batch: DataFrame) -> DataFrame:
+    """Green-trip records of a micro-batch that the windowed jobs leave out."""
+    return topics.green_reject_rows(topics.distinct_records(batch))
 
 
 def ride_pass_through_resume(spark: SparkSession, data_dir: str,

@@ -8,16 +8,20 @@ table under the session's working folder, applies the change through
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
-from ..session import work_dir
-from ..sources.result_tables import KeyedTable
+from ..session import fresh_dir, work_dir
+from ..sources.result_tables import AppendTable, KeyedTable
 from ..sources.tables import read_table
-from . import green, rides
+from . import files, green, rides
+
+log = logging.getLogger(__name__)
 
 
 def result_table(spark: SparkSession, name: str, schema, key, seed: DataFrame | None = None,
@@ -32,6 +36,67 @@ def result_table(spark: SparkSession, name: str, schema, key, seed: DataFrame |
     return table
 
 
+def append_table(spark: SparkSession, name: str = "processed_events",
+                 schema: T.StructType = schemas.PROCESSED_EVENTS) -> AppendTable:
+    """An append table under the working folder, created if absent."""
+    tag = uuid.uuid4().hex[:10]
+    return AppendTable(spark, f"{name}_{tag}", fresh_dir(spark, name), schema).create_if_absent()
+
+
+def rejects_table(spark: SparkSession, job: str) -> AppendTable:
+    """The append table a job writes the records it leaves out to."""
+    return append_table(spark, f"{job}_rejects", schemas.REJECTS)
+
+
+def write_once(table: AppendTable, rows: DataFrame) -> int:
+    """Append ``rows`` as one batch of a fresh run; return how many were written.
+
+    The count is observed while writing, not by a second pass.
+    """
+    from pyspark.sql import Observation
+
+    written = Observation("written")
+    table.write_batch(rows.observe(written, F.count(F.lit(1)).alias("n")), uuid.uuid4().hex[:16], 0)
+    return int(written.get["n"])
+
+
+def hourly_zone_revenue_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill of the flagship result: undecodable or untimed ride records go
+    to the rejects table, and the complete hourly zone revenue is upserted
+    into a keyed zone_revenue_hourly table, which is returned."""
+    write_once(rejects_table(spark, "zone_revenue_hourly"), rides.ride_rejects(spark, data_dir))
+    table = result_table(spark, "zone_revenue_hourly", schemas.ZONE_REVENUE,
+                         schemas.ZONE_REVENUE_KEY)
+    table.merge(rides.hourly_zone_revenue(spark, data_dir))
+    return table.read()
+
+
+def yellow_hourly_zone_revenue_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History from the raw yellow file merged by key into a zone_revenue_hourly
+    table, which is returned."""
+    table = result_table(spark, "zone_revenue_hourly", schemas.ZONE_REVENUE,
+                         schemas.ZONE_REVENUE_KEY)
+    table.merge(files.yellow_hourly_zone_revenue(spark, data_dir))
+    return table.read()
+
+
+def strict_rejects_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride records a strict decoder rejects, written with their raw payload to a
+    rejects table; returns each rejected record's partition, offset and reason."""
+    table = rejects_table(spark, "ride_strict")
+    write_once(table, rides.strict_reject_rows(spark, data_dir))
+    return table.read().select("partition", "offset", "reason")
+
+
+def strict_consumer_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the rides topic with a strict ride decoder into a processed_events
+    append table and report how many rows were inserted; returns the table."""
+    table = append_table(spark)
+    inserted = write_once(table, rides.ride_postgres_consumer(spark, data_dir))
+    log.info("inserted %d rows into %s", inserted, table.name)
+    return table.read()
+
+
 def stored_zone_revenue(spark: SparkSession, data_dir: str) -> KeyedTable:
     return result_table(spark, "zone_revenue_hourly", schemas.ZONE_REVENUE,
                         schemas.ZONE_REVENUE_KEY, read_table(spark, data_dir, "zone_revenue_hourly"))

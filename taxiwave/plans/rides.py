@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from ..functions import codec, money
 from ..functions.timeconv import to_wall_clock
 from ..operators import lateness, windows
+from ..session import fresh_dir
 from ..sources import topics
 
 TOPIC_TABLE = "ride_topic"
@@ -47,12 +48,8 @@ def ride_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     ``reason`` is ``undecodable`` for a payload that is not a JSON object and
     ``no_event_time`` for one without a usable ``tpep_pickup_datetime``.
     """
-    raw = topics.distinct_records(topics.read_topic(spark, data_dir, TOPIC_TABLE))
-    decoded = codec.decode_rides(raw, keep=("topic", "partition", "offset", "value"))
-    return (decoded.where(~F.col("decodable") | F.col("tpep_pickup_datetime").isNull())
-            .select("topic", "partition", "offset", "value",
-                    F.when(~F.col("decodable"), F.lit("undecodable"))
-                    .otherwise(F.lit("no_event_time")).alias("reason")))
+    return topics.ride_reject_rows(
+        topics.distinct_records(topics.read_topic(spark, data_dir, TOPIC_TABLE)))
 
 
 # --- zone revenue -----------------------------------------------------------
@@ -242,15 +239,24 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reading from a point in time -------------------------------------------
 
 def topic_stream_from_time(spark: SparkSession, data_dir: str,
-                           start_time: _dt.datetime | None = None) -> DataFrame:
+                           start_time: _dt.datetime | None = None,
+                           checkpoint: str | None = None) -> DataFrame:
     """Records from each partition's first message stamped at or after ``start_time``.
 
     Records after that start are included even when stamped earlier. Without
-    a ``start_time``, the midpoint of the message timestamps is used.
+    a ``start_time``, the midpoint of the message timestamps is used. The
+    start positions are saved in ``checkpoint`` (a fresh folder by default)
+    on the first run; a run with the same checkpoint starts from the saved
+    positions whatever ``start_time`` says.
     """
     recs = topics.distinct_records(topics.read_topic(spark, data_dir, TOPIC_TABLE))
-    start = F.lit(start_time) if start_time is not None else arrival_midpoint(recs)
-    starts = topics.first_offsets_at_or_after(recs, start)
+
+    def first_positions() -> DataFrame:
+        start = F.lit(start_time) if start_time is not None else arrival_midpoint(recs)
+        return topics.first_offsets_at_or_after(recs, start)
+
+    starts = topics.saved_starts(spark, checkpoint or fresh_dir(spark, "checkpoint"),
+                                 first_positions)
     return topics.from_positions(recs, starts, default_start=None).select(
         "partition", "offset", "timestamp", codec.payload_text("value").alias("value"))
 
@@ -300,8 +306,9 @@ def _strict_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_postgres_consumer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows a strict consumer inserts: the five ride keys exactly, and an
-    integer pickup time; other value types pass through leniently."""
+    """Rows a strict consumer inserts, computed in batch: the five ride keys
+    exactly, and an integer pickup time; other value types pass through
+    leniently."""
     ok = codec.is_json_integer(F.col("_v"), "tpep_pickup_datetime")
     return processed_event_columns(_strict_rides(spark, data_dir).where(ok))
 

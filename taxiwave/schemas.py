@@ -118,6 +118,21 @@ PROCESSED_EVENTS = T.StructType([
     T.StructField("pickup_datetime", T.TimestampNTZType()),
 ])
 
+# Rows of a raw file left unpublished: their position and the null fields.
+FILE_REJECTS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("missing", T.StringType()),
+])
+
+# Records a job leaves out, with the raw payload and why.
+REJECTS = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("reason", T.StringType()),
+])
+
 EVENTS = T.StructType([
     T.StructField("event_id", T.LongType()),
     T.StructField("ts", T.TimestampNTZType()),

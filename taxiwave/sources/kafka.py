@@ -1,4 +1,4 @@
-"""Publishing messages to a Kafka topic with Spark's Kafka sink.
+"""Publishing messages to a topic: Kafka, or a dump folder offline.
 
 Messages are keyless: the sink receives a null ``key`` and the JSON text as
 ``value``. A topic keeps order only inside a partition, so the messages are
@@ -9,8 +9,11 @@ file survives inside every partition, and the write still runs in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as _dt
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def publish_options(bootstrap: str, topic: str, extra: dict[str, str] | None = None) -> dict[str, str]:
@@ -40,9 +43,34 @@ def publish(messages: DataFrame, bootstrap: str, topic: str, partitions: int,
 
     The count is observed during the write, not by a second pass.
     """
-    from pyspark.sql import Observation
-
     sent = Observation("sent")
     rows = ordered_messages(messages, partitions).observe(sent, F.count(F.lit(1)).alias("n"))
     rows.write.format("kafka").options(**publish_options(bootstrap, topic, extra)).save()
     return int(sent.get["n"])
+
+
+def publish_to_folder(messages: DataFrame, folder: str, topic: str, partitions: int,
+                      sent_at: _dt.datetime | None = None) -> int:
+    """Append ``messages`` to a topic dump folder in the connector's columns and
+    return the number of messages sent.
+
+    Each topic partition receives one contiguous range of ``seq`` in order;
+    offsets count up from 0 inside each partition and every message is
+    stamped ``sent_at`` (now by default) as a log-append time.
+    """
+    stamp = sent_at or _dt.datetime.now(_dt.timezone.utc)
+    # Offsets follow the order of seq inside each partition's range.
+    ranged = (messages.select("seq", "value").repartitionByRange(partitions, "seq")
+              .withColumn("partition", F.spark_partition_id()))
+    in_partition = Window.partitionBy("partition").orderBy("seq")
+    dump = ranged.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.col("partition").cast(T.IntegerType()).alias("partition"),
+        (F.row_number().over(in_partition) - 1).cast(T.LongType()).alias("offset"),
+        F.lit(stamp).cast(T.TimestampType()).alias("timestamp"),
+        F.lit(1).cast(T.IntegerType()).alias("timestampType"))
+    sent = Observation("sent")
+    dump.observe(sent, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(folder)
+    return int(sent.get["n"])

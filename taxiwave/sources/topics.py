@@ -25,6 +25,8 @@ from .tables import read_table
 
 RECORD_KEY = list(schemas.RECORD_KEY)
 
+STARTS = "topic string, partition int, start_offset bigint"
+
 
 def read_topic(spark: SparkSession, data_dir: str, name: str,
                columns: tuple[str, ...] = ("topic", "partition", "offset", "timestamp", "value")
@@ -67,6 +69,35 @@ def green_records(df: DataFrame, keep: tuple[str, ...] = ("topic", "partition",
     return distinct_records(decoded) if distinct else decoded
 
 
+def _rejects(decoded: DataFrame, no_time: Column | None) -> DataFrame:
+    bad = ~F.col("decodable") if no_time is None else ~F.col("decodable") | no_time
+    return (decoded.where(bad)
+            .select("topic", "partition", "offset", "value",
+                    F.when(~F.col("decodable"), F.lit("undecodable"))
+                    .otherwise(F.lit("no_event_time")).alias("reason")))
+
+
+def ride_reject_rows(df: DataFrame, require_event_time: bool = True) -> DataFrame:
+    """Ride records left out, with the raw payload and the reason.
+
+    ``undecodable``: the payload is not a JSON object; ``no_event_time``
+    (when ``require_event_time``): no usable ``tpep_pickup_datetime``.
+    """
+    decoded = codec.decode_rides(df, keep=("topic", "partition", "offset", "value"))
+    return _rejects(decoded, F.col("tpep_pickup_datetime").isNull() if require_event_time else None)
+
+
+def green_reject_rows(df: DataFrame, require_event_time: bool = True) -> DataFrame:
+    """Green-trip records left out, with the raw payload and the reason.
+
+    ``undecodable``: the payload is not a JSON object; ``no_event_time``
+    (when ``require_event_time``): the pickup time is missing or not
+    ``yyyy-MM-dd HH:mm:ss``.
+    """
+    decoded = codec.decode_green(df, keep=("topic", "partition", "offset", "value"))
+    return _rejects(decoded, F.col("event_ts").isNull() if require_event_time else None)
+
+
 def event_wall_clock(event_ts: Column) -> Column:
     """Event time as TIMESTAMP_NTZ wall-clock time."""
     return to_wall_clock(event_ts)
@@ -119,6 +150,27 @@ def before_positions(records: DataFrame, starts: DataFrame) -> DataFrame:
         "start_offset")
 
 
+START_POSITIONS = "start_positions"
+
+
+def saved_starts(spark, checkpoint: str, compute) -> DataFrame:
+    """Start positions kept beside a job's checkpoint.
+
+    The first run computes them with ``compute()`` and saves them in the
+    checkpoint folder; a restart reads the saved ones, so moving the start
+    time or new data cannot move where the job began.
+    """
+    from pyspark.errors import AnalysisException
+
+    path = f"{checkpoint.rstrip('/')}/{START_POSITIONS}"
+    try:
+        return spark.read.schema(STARTS).parquet(path)
+    except AnalysisException:
+        compute().select("topic", "partition", "start_offset").coalesce(1) \
+            .write.mode("errorifexists").parquet(path)
+        return spark.read.schema(STARTS).parquet(path)
+
+
 def resume_commits(commits: DataFrame) -> DataFrame:
     """The commit a checkpointed job resumes from, per checkpoint, topic and partition.
 

@@ -51,7 +51,9 @@ def run_per_record_job(spark: SparkSession, stream: DataFrame,
                        sink: KeyedTable, state_dir: str, checkpoint: str,
                        available_now: bool = True, processing_time: str | None = "10 seconds",
                        partitions: DataFrame | None = None, settle_at_end: bool = False,
-                       count_read: bool = False) -> PerRecordWindows:
+                       count_read: bool = False,
+                       quarantine: Callable[[DataFrame], DataFrame] | None = None,
+                       rejects: AppendTable | None = None) -> PerRecordWindows:
     """Run a windowed job with the per-record watermark rule.
 
     ``decode`` turns a micro-batch of topic rows into records carrying
@@ -60,13 +62,17 @@ def run_per_record_job(spark: SparkSession, stream: DataFrame,
     With ``available_now`` the call returns once everything available has
     been processed; ``settle_at_end`` then declares the input complete, as
     for a replay of a whole topic. With ``count_read`` every micro-batch also
-    records how many distinct topic records it read.
+    records how many distinct topic records it read. ``quarantine(batch)``
+    gives the records a batch leaves out, which are written to ``rejects``
+    under the batch's id, so a replayed batch replaces its own rejects.
     """
     proc = PerRecordWindows(spark, spec, state_dir, sink)
     run_id = run_id_for(checkpoint)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         read = batch.select("topic", "partition", "offset").distinct().count() if count_read else None
+        if rejects is not None and quarantine is not None:
+            rejects.write_batch(quarantine(batch), run_id, batch_id)
         proc.process(decode(batch), run_id, batch_id, read, partitions=partitions)
 
     q = _start(stream, each, checkpoint, available_now, processing_time)
@@ -125,14 +131,19 @@ def start_spark_window_job(stream: DataFrame, decode: Callable[[DataFrame], Data
 
 def run_append_job(spark: SparkSession, stream: DataFrame,
                    rows: Callable[[DataFrame], DataFrame], table: AppendTable, checkpoint: str,
-                   available_now: bool = True, processing_time: str | None = "10 seconds") -> str:
+                   available_now: bool = True, processing_time: str | None = "10 seconds",
+                   quarantine: Callable[[DataFrame], DataFrame] | None = None,
+                   rejects: AppendTable | None = None) -> str:
     """Append ``rows(batch)`` of every micro-batch to ``table``, once per batch.
 
+    ``quarantine(batch)`` rows, when given, go to ``rejects`` the same way.
     Returns the run id under which the rows were written.
     """
     run_id = run_id_for(checkpoint)
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        if rejects is not None and quarantine is not None:
+            rejects.write_batch(quarantine(batch), run_id, batch_id)
         table.write_batch(rows(batch), run_id, batch_id)
 
     q = _start(stream, each, checkpoint, available_now, processing_time)

@@ -195,8 +195,12 @@ class PerRecordWindows:
             # Decoded once: the range cut samples it and then reads it again.
             settled = settled.checkpoint(eager=True)
 
-        with_m = settled.withColumn("m", F.lit(None).cast(T.TimestampType())) if self.spec.complete \
-            else lateness.with_max_before(settled, "event_ts")
+        if self.spec.complete:
+            # Repeated copies of a record are one record.
+            with_m = (settled.dropDuplicates(["topic", "partition", "offset"])
+                      .withColumn("m", F.lit(None).cast(T.TimestampType())))
+        else:
+            with_m = lateness.with_max_before(settled, "event_ts")
         batch_max = with_m.agg(F.max(F.unix_micros(F.col("event_ts").cast("timestamp")))).first()[0]
         new_max = max([v for v in (prev_max, batch_max) if v is not None], default=None)
         m_us = F.greatest(F.unix_micros(F.col("m").cast("timestamp")),

@@ -11,7 +11,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from taxiwave.plans import files, rides
+from taxiwave.plans import files, results, rides
 
 from .conftest import data_root
 
@@ -122,8 +122,9 @@ def is_int(v) -> bool:
     return isinstance(v, int) and not isinstance(v, bool)
 
 
+@pytest.mark.parametrize("consumer", [rides.ride_postgres_consumer, results.strict_consumer_table])
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_strict_consumer_matches_brute_force(spark, folder):
+def test_strict_consumer_matches_brute_force(spark, folder, consumer):
     want = Counter()
     for raw in distinct_records(folder)["value"]:
         msg = strict_payload(raw)
@@ -133,7 +134,7 @@ def test_strict_consumer_matches_brute_force(spark, folder):
               lenient_number(msg["trip_distance"], False), lenient_number(msg["total_amount"], False),
               EPOCH + dt.timedelta(milliseconds=msg["tpep_pickup_datetime"]))] += 1
     got = Counter(tuple(r) for r in
-                  rides.ride_postgres_consumer(spark, str(data_root() / folder)).collect())
+                  consumer(spark, str(data_root() / folder)).collect())
     assert got == want
 
 
@@ -162,3 +163,30 @@ def test_console_preview_matches_brute_force(spark, folder):
     got = [tuple(r) for r in rides.ride_console_preview(spark, str(data_root() / folder))
            .orderBy("n").collect()]
     assert got == want
+
+
+@pytest.mark.parametrize("publish,messages", [
+    (files.publish_green_trips_to_topic, files.publish_green_trips),
+    (files.publish_yellow_rides_to_topic, files.publish_yellow_rides)])
+def test_sent_topic_holds_the_messages_in_order(spark, smallest, tmp_path, publish, messages):
+    folder = str(tmp_path / "topic")
+    returned = publish(spark, smallest, folder=folder, partitions=3)
+    want = [r.value for r in messages(spark, smallest).orderBy("seq").collect()]
+    assert [r.value for r in returned.orderBy("seq").collect()] == want
+    dump = spark.read.parquet(folder)
+    assert dump.where("key IS NOT NULL").count() == 0
+    sent = [bytes(r.value).decode() for r in dump.orderBy("partition", "offset").collect()]
+    assert sent == want
+    offsets = dump.groupBy("partition").agg({"offset": "max", "*": "count"}).collect()
+    assert all(r["max(offset)"] + 1 == r["count(1)"] for r in offsets)
+
+
+def test_start_positions_stay_where_the_first_run_saved_them(spark, smallest, tmp_path):
+    checkpoint = str(tmp_path / "checkpoint")
+    early = dt.datetime(2025, 10, 1)
+    first = rides.topic_stream_from_time(spark, smallest, early, checkpoint).count()
+    # A restart with a later start time still begins at the saved positions.
+    again = rides.topic_stream_from_time(spark, smallest, dt.datetime(2030, 1, 1), checkpoint)
+    assert again.count() == first
+    fresh = rides.topic_stream_from_time(spark, smallest, dt.datetime(2030, 1, 1))
+    assert fresh.count() == 0
