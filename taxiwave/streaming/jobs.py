@@ -150,3 +150,16 @@ def run_append_job(spark: SparkSession, stream: DataFrame,
     if available_now:
         q.awaitTermination()
     return run_id
+
+
+def start_preview(stream: DataFrame, lines: Callable[[DataFrame], DataFrame], n: int,
+                  query_name: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Show the first ``n`` rows of ``lines(stream)`` and stop.
+
+    ``limit`` on a stream in append mode keeps a running count in the state
+    store, so the query emits ``n`` rows in arrival order across micro-batches
+    and nothing after. The rows land in the in-memory table ``query_name``.
+    """
+    return (lines(stream).limit(n).writeStream.format("memory").queryName(query_name)
+            .outputMode("append").option("checkpointLocation", checkpoint)
+            .trigger(availableNow=available_now).start())

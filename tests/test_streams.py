@@ -93,3 +93,21 @@ def test_spark_watermark_drops_late_rows_and_writes_closed_windows(spark, tmp_pa
     assert got[(at(0), 1)] == (2, 20.0)
     # The 14:00 hour is still open: its end lies past the final watermark.
     assert (at(7200), 2) not in got
+
+
+def test_stream_preview_stops_after_ten_lines(spark, smallest, tmp_path):
+    from taxiwave.streaming.jobs import start_preview
+
+    def lines(batch):
+        rides_ = restarts.decode_timed_rides(batch)
+        return rides_.select(F.format_string("PU=%d", F.col("PULocationID")).alias("line"))
+
+    folder = str(tmp_path)
+    for k in range(3):
+        ride_file(spark, folder, [(k + 1, 10 * i, 10 * i) for i in range(6)], 6 * k)
+    stream = file_topic_stream(spark, f"{folder}/ride_topic.parquet", max_files_per_trigger=1)
+    q = start_preview(stream, lines, 10, "ride_preview_test", f"{folder}/checkpoint")
+    q.awaitTermination()
+    got = [r.line for r in spark.table("ride_preview_test").collect()]
+    assert len(got) == 10
+    assert sorted(got) == ["PU=1"] * 6 + ["PU=2"] * 4
