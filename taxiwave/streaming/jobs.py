@@ -70,10 +70,17 @@ def run_per_record_job(spark: SparkSession, stream: DataFrame,
     run_id = run_id_for(checkpoint)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        read = batch.select("topic", "partition", "offset").distinct().count() if count_read else None
-        if rejects is not None and quarantine is not None:
-            rejects.write_batch(quarantine(batch), run_id, batch_id)
-        proc.process(decode(batch), run_id, batch_id, read, partitions=partitions)
+        if proc.applied(run_id, batch_id):
+            return
+        # The batch feeds the rejects, the count and the windows: read it once.
+        batch = batch.persist()
+        try:
+            read = batch.select("topic", "partition", "offset").distinct().count() if count_read else None
+            if rejects is not None and quarantine is not None:
+                rejects.write_batch(quarantine(batch), run_id, batch_id)
+            proc.process(decode(batch), run_id, batch_id, read, partitions=partitions)
+        finally:
+            batch.unpersist()
 
     q = _start(stream, each, checkpoint, available_now, processing_time)
     if available_now:
@@ -142,9 +149,15 @@ def run_append_job(spark: SparkSession, stream: DataFrame,
     run_id = run_id_for(checkpoint)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        if rejects is not None and quarantine is not None:
+        if rejects is None or quarantine is None:
+            table.write_batch(rows(batch), run_id, batch_id)
+            return
+        batch = batch.persist()
+        try:
             rejects.write_batch(quarantine(batch), run_id, batch_id)
-        table.write_batch(rows(batch), run_id, batch_id)
+            table.write_batch(rows(batch), run_id, batch_id)
+        finally:
+            batch.unpersist()
 
     q = _start(stream, each, checkpoint, available_now, processing_time)
     if available_now:

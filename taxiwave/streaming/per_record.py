@@ -97,16 +97,18 @@ class PerRecordWindows:
         except AnalysisException:
             return None
 
-    def _last(self):
+    def _progress_rows(self) -> list:
+        """Every applied batch, one small row each, oldest first."""
         p = self._progress()
-        if p is None:
-            return None
-        return p.orderBy(F.col("version").desc()).limit(1).collect()[0]
+        return [] if p is None else sorted(p.collect(), key=lambda r: r["version"])
 
-    def applied(self, run_id: str, batch_id: int) -> bool:
-        p = self._progress()
-        return p is not None and p.where((F.col("run_id") == run_id)
-                                         & (F.col("batch_id") == batch_id)).limit(1).count() > 0
+    def _last(self):
+        rows = self._progress_rows()
+        return rows[-1] if rows else None
+
+    def applied(self, run_id: str, batch_id: int, rows: list | None = None) -> bool:
+        rows = self._progress_rows() if rows is None else rows
+        return any(r["run_id"] == run_id and r["batch_id"] == batch_id for r in rows)
 
     def _windows(self, version: int | None) -> DataFrame | None:
         if version is None:
@@ -155,9 +157,10 @@ class PerRecordWindows:
         the partitions read so far are taken as all of them. With
         ``settle_all`` the input is complete and every record settles.
         """
-        if self.applied(run_id, batch_id):
+        progress = self._progress_rows()
+        if self.applied(run_id, batch_id, progress):
             return
-        last = self._last()
+        last = progress[-1] if progress else None
         prev_version = None if last is None else last["version"]
         version = 0 if last is None else last["version"] + 1
         prev_max = None if last is None else last["max_us"]
@@ -234,7 +237,7 @@ class PerRecordWindows:
         """
         last = self._last()
         pending = self._read_version("pending", None if last is None else last["version"])
-        if pending is None:
+        if pending is None or pending.isEmpty():
             return
         self.process(pending.limit(0), run_id, -1, 0, settle_all=True)
 
