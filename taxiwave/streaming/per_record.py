@@ -86,9 +86,28 @@ def _us(seconds: float) -> int:
 class PerRecordWindows:
     """The ``foreachBatch`` processor of a windowed job with a per-record watermark."""
 
+    # State versions kept behind the newest: a batch that fails half-way is
+    # recomputed from the version before it.
+    RETAIN = 3
+
     def __init__(self, spark: SparkSession, spec: WindowJobSpec, state_dir: str, sink: KeyedTable):
         self.spark, self.spec, self.sink = spark, spec, sink
         self.state_dir = state_dir.rstrip("/")
+        self._written: set[int] = set()
+
+    def _drop_old_versions(self, version: int) -> None:
+        """Delete state versions this processor wrote that are no longer needed,
+        so a long-running job keeps a bounded state folder."""
+        old = [v for v in self._written if v <= version - self.RETAIN]
+        if not old:
+            return
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for v in old:
+            for part in ("windows", "pending", "frontier"):
+                path = jvm.org.apache.hadoop.fs.Path(f"{self.state_dir}/{part}/v={v}")
+                path.getFileSystem(conf).delete(path, True)
+            self._written.discard(v)
 
     # -- state --------------------------------------------------------------
     def _progress(self) -> DataFrame | None:
@@ -229,6 +248,8 @@ class PerRecordWindows:
         (self.spark.createDataFrame(frontier_rows, FRONTIER).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.state_dir}/frontier/v={version}"))
         self._commit(version, run_id, batch_id, new_max, records_read)
+        self._written.add(version)
+        self._drop_old_versions(version)
 
     def settle_all(self, run_id: str) -> None:
         """Settle every pending record: the input is complete.

@@ -111,3 +111,43 @@ def test_stream_preview_stops_after_ten_lines(spark, smallest, tmp_path):
     got = [r.line for r in spark.table("ride_preview_test").collect()]
     assert len(got) == 10
     assert sorted(got) == ["PU=1"] * 6 + ["PU=2"] * 4
+
+
+def cut_green(spark, source_dir: str, pieces: int):
+    """The green topic of ``source_dir`` as ``pieces`` micro-batches, cut at
+    different offsets in each partition."""
+    topic = read_table(spark, source_dir, "green_topic")
+    last = topic.groupBy("partition").agg(F.max("offset").alias("_last"))
+    frac = F.col("offset") / (F.col("_last") + 1)
+    skew = F.col("partition") * 0.15
+    piece = F.least(F.floor((frac + skew) * pieces), F.lit(pieces - 1))
+    cut = topic.join(F.broadcast(last), "partition").withColumn("_piece", piece)
+    return [cut.where(F.col("_piece") == k).drop("_piece", "_last") for k in range(pieces)]
+
+
+def test_session_processor_over_uneven_batches_equals_batch_form(spark, smallest, tmp_path):
+    from taxiwave.plans import green
+    from taxiwave.streaming.per_record import PerRecordWindows
+
+    sink = result_table(spark, "zone_sessions_5m", schemas.ZONE_SESSIONS, schemas.ZONE_SESSIONS_KEY)
+    proc = PerRecordWindows(spark, restarts.ZONE_SESSIONS_5M, str(tmp_path / "state"), sink)
+    partitions = restarts.topic_partitions(spark, smallest, "green_topic")
+    for k, batch in enumerate(cut_green(spark, smallest, 4)):
+        proc.process(restarts.decode_timed_green(batch), "run", k, partitions=partitions)
+    # A batch delivered again after a failure is skipped.
+    proc.process(restarts.decode_timed_green(cut_green(spark, smallest, 4)[3]), "run", 3,
+                 partitions=partitions)
+    proc.settle_all("run")
+    assert_same_rows(sink.read().collect(),
+                     green.green_zone_sessions_as_streamed(spark, smallest).collect(), "sessions")
+
+
+def test_processor_keeps_a_bounded_number_of_state_versions(spark, smallest, tmp_path):
+    from taxiwave.streaming.per_record import PerRecordWindows
+
+    sink = result_table(spark, "zone_trips_5m", schemas.ZONE_TRIPS, schemas.ZONE_TRIPS_KEY)
+    proc = PerRecordWindows(spark, restarts.ZONE_TRIPS_5M, str(tmp_path / "state"), sink)
+    for k, batch in enumerate(cut_green(spark, smallest, 6)):
+        proc.process(restarts.decode_timed_green(batch), "run", k)
+    kept = sorted(p.name for p in (tmp_path / "state" / "windows").iterdir())
+    assert kept == [f"v={v}" for v in range(6 - PerRecordWindows.RETAIN, 6)]
