@@ -74,6 +74,14 @@ class WindowJobSpec:
     key_types: dict[str, T.DataType] = field(default_factory=lambda: {"PULocationID": T.IntegerType()})
 
 
+# One row per applied micro-batch; ``records`` is the running total read.
+# The row sits in ``progress/version=N``, so ``version`` comes from the folder.
+PROGRESS = T.StructType([T.StructField("run_id", T.StringType()),
+                         T.StructField("batch_id", T.LongType()),
+                         T.StructField("max_us", T.LongType()),
+                         T.StructField("records", T.LongType()),
+                         T.StructField("version", T.LongType())])
+
 FRONTIER = T.StructType([T.StructField("topic", T.StringType()),
                          T.StructField("partition", T.IntegerType()),
                          T.StructField("last_us", T.LongType())])
@@ -104,20 +112,24 @@ class PerRecordWindows:
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for v in old:
-            for part in ("windows", "pending", "frontier"):
-                path = jvm.org.apache.hadoop.fs.Path(f"{self.state_dir}/{part}/v={v}")
+            for folder in (f"windows/v={v}", f"pending/v={v}", f"frontier/v={v}",
+                           f"progress/version={v}"):
+                path = jvm.org.apache.hadoop.fs.Path(f"{self.state_dir}/{folder}")
                 path.getFileSystem(conf).delete(path, True)
             self._written.discard(v)
 
     # -- state --------------------------------------------------------------
     def _progress(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.state_dir}/progress")
+            return self.spark.read.schema(PROGRESS).parquet(f"{self.state_dir}/progress")
         except AnalysisException:
             return None
 
     def _progress_rows(self) -> list:
-        """Every applied batch, one small row each, oldest first."""
+        """The recent applied batches, one small row each, oldest first.
+
+        Old rows are removed with old state versions, so this stays a few rows.
+        """
         p = self._progress()
         return [] if p is None else sorted(p.collect(), key=lambda r: r["version"])
 
@@ -135,16 +147,17 @@ class PerRecordWindows:
         return self.spark.read.parquet(f"{self.state_dir}/windows/v={version}")
 
     def _commit(self, version: int, run_id: str, batch_id: int, max_us: int | None,
-                records_read: int | None) -> None:
-        row = self.spark.createDataFrame(
-            [(version, run_id, batch_id, max_us, records_read)],
-            "version bigint, run_id string, batch_id bigint, max_us bigint, records bigint")
-        row.coalesce(1).write.mode("append").parquet(f"{self.state_dir}/progress")
+                records_read: int | None, last=None) -> None:
+        total = (0 if last is None else last["records"] or 0) + (records_read or 0)
+        row = self.spark.createDataFrame([(run_id, batch_id, max_us, total)],
+                                         T.StructType(PROGRESS.fields[:-1]))
+        row.coalesce(1).write.mode("overwrite").parquet(
+            f"{self.state_dir}/progress/version={version}")
 
     def records_read(self) -> int:
-        """Records read over all applied micro-batches."""
-        p = self._progress()
-        return 0 if p is None else (p.agg(F.sum("records")).first()[0] or 0)
+        """Records read over all applied micro-batches (a running total)."""
+        last = self._last()
+        return 0 if last is None else (last["records"] or 0)
 
     def max_event_us(self) -> int | None:
         """The largest event time applied so far, in epoch microseconds."""
@@ -247,7 +260,7 @@ class PerRecordWindows:
         waiting.write.mode("overwrite").parquet(f"{self.state_dir}/pending/v={version}")
         (self.spark.createDataFrame(frontier_rows, FRONTIER).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.state_dir}/frontier/v={version}"))
-        self._commit(version, run_id, batch_id, new_max, records_read)
+        self._commit(version, run_id, batch_id, new_max, records_read, last)
         self._written.add(version)
         self._drop_old_versions(version)
 

@@ -151,3 +151,6 @@ def test_processor_keeps_a_bounded_number_of_state_versions(spark, smallest, tmp
         proc.process(restarts.decode_timed_green(batch), "run", k)
     kept = sorted(p.name for p in (tmp_path / "state" / "windows").iterdir())
     assert kept == [f"v={v}" for v in range(6 - PerRecordWindows.RETAIN, 6)]
+    logged = sorted(p.name for p in (tmp_path / "state" / "progress").iterdir()
+                    if p.name.startswith("version="))
+    assert logged == [f"version={v}" for v in range(6 - PerRecordWindows.RETAIN, 6)]
