@@ -73,11 +73,11 @@ def test_exact_gap_continues_a_session(spark):
 @SLOW
 @given(st.lists(st.tuples(st.sampled_from([1, 2, None]), st.integers(0, 4 * 3600)),
                 min_size=1, max_size=40))
-def test_sessions_match_brute_force_across_buckets(spark, raw):
+def test_sessions_match_brute_force_across_slices(spark, raw):
     events = [(k, at(s)) for k, s in raw]
     df = spark.createDataFrame(events, "zone int, ts timestamp_ntz")
     got = Counter((r.zone, r.window_start, r.window_end, r.num_trips)
-                  for r in sessions.sessions(df, "ts", ["zone"], 300, bucket_seconds=600).collect())
+                  for r in sessions.sessions(df, "ts", ["zone"], 300).collect())
     assert got == brute_sessions(events, dt.timedelta(seconds=300))
 
 
