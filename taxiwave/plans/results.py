@@ -27,10 +27,16 @@ log = logging.getLogger(__name__)
 def result_table(spark: SparkSession, name: str, schema, key, seed: DataFrame | None = None,
                  location: str | None = None) -> KeyedTable:
     """A keyed result table under the working folder, created if absent and
-    filled with ``seed`` when given."""
+    filled with ``seed`` when given.
+
+    Tables of fixed windows are partitioned by the day of ``window_start``,
+    so a merge rewrites only the days it touches. Session tables stay whole:
+    a new session may supersede stored sessions that began on earlier days.
+    """
     tag = uuid.uuid4().hex[:10]
+    day_of = "window_start" if "window_start" in key and "window_end" not in key else None
     table = KeyedTable(spark, f"{name}_{tag}", location or f"{work_dir(spark)}/tables/{name}-{tag}",
-                       schema, key).create_if_absent()
+                       schema, key, day_of=day_of).create_if_absent()
     if seed is not None:
         table.overwrite(seed)
     return table

@@ -5,10 +5,12 @@ so any Spark job can read them by name or by path.
 
 * A keyed table is created if absent with its declared schema, and its key
   is recorded as a table property. A merge stages the incoming rows, builds
-  the merged table from the stored rows and the staged ones, writes it to a
-  staging folder and replaces the table's contents with one
-  ``INSERT OVERWRITE``, so readers see the old or the new table. Values are
-  replaced by key, never added to, so a retried merge is harmless.
+  the merged rows from the stored rows and the staged ones, writes them to a
+  staging folder and replaces the table's contents with ``INSERT OVERWRITE``.
+  Values are replaced by key, never added to, so a retried merge is
+  harmless. A table partitioned by the day of a time column rewrites only
+  the days the incoming rows touch, so a micro-batch costs what it changes,
+  not the size of the table.
 * An append table keeps every row written, duplicates included. It is
   partitioned by the writing run and micro-batch; writing a batch overwrites
   only that batch's partition, so a batch written twice after a restart is
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,33 @@ from pyspark.sql import types as T
 from ..operators import merge as merge_ops
 
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
+@contextmanager
+def _overwrite_mode(spark: SparkSession, mode: str):
+    """Run an ``INSERT OVERWRITE`` with ``mode`` (``static`` replaces the whole
+    table, ``dynamic`` only the partitions written), then restore the setting.
+
+    ``insertInto`` takes the mode from the session, not from writer options.
+    """
+    before = spark.conf.get(OVERWRITE_MODE, None)
+    spark.conf.set(OVERWRITE_MODE, mode)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(OVERWRITE_MODE)
+        else:
+            spark.conf.set(OVERWRITE_MODE, before)
+
+
+def _exists(spark: SparkSession, location: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -39,27 +69,53 @@ def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+DAY = "_day"
+
+
 class KeyedTable:
-    """A result table whose rows are identified by ``key``."""
+    """A result table whose rows are identified by ``key``.
+
+    With ``day_of``, the table is partitioned by the day of that time column
+    (which must belong to the key), and merges rewrite only touched days.
+    """
 
     def __init__(self, spark: SparkSession, name: str, location: str, schema: T.StructType,
-                 key: tuple[str, ...]):
+                 key: tuple[str, ...], day_of: str | None = None):
         self.spark, self.name, self.location = spark, name, location.rstrip("/")
-        self.schema, self.key = schema, tuple(key)
+        self.schema, self.key, self.day_of = schema, tuple(key), day_of
+        if day_of is not None and day_of not in self.key:
+            raise ValueError("the partitioning column must belong to the key")
 
     # -- lifecycle --------------------------------------------------------
     def create_if_absent(self) -> KeyedTable:
         """Create the table (or register existing files) with its schema and key."""
+        columns = _ddl(self.schema)
+        partitioned = ""
+        if self.day_of is not None:
+            columns += f", `{DAY}` date"
+            partitioned = f"PARTITIONED BY (`{DAY}`) "
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_quote(self.name)} ({_ddl(self.schema)}) USING parquet "
-            f"LOCATION '{self.location}' TBLPROPERTIES ('primary_key' = '{','.join(self.key)}')")
+            f"CREATE TABLE IF NOT EXISTS {_quote(self.name)} ({columns}) USING parquet "
+            f"{partitioned}LOCATION '{self.location}' "
+            f"TBLPROPERTIES ('primary_key' = '{','.join(self.key)}')")
+        if self.day_of is not None and _exists(self.spark, self.location):
+            # Days written by earlier runs at this location.
+            self.spark.sql(f"ALTER TABLE {_quote(self.name)} RECOVER PARTITIONS")
         return self
 
+    def _stored(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
     def read(self) -> DataFrame:
         """The current rows, with the declared column types."""
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).select(
-            *[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        return self._stored().select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        if self.day_of is None:
+            return typed
+        return typed.withColumn(DAY, F.to_date(F.col(self.day_of)))
 
     def truncate(self) -> None:
         """Remove every row; the table, its key and its column types stay.
@@ -72,13 +128,17 @@ class KeyedTable:
     # -- writes -----------------------------------------------------------
     def _stage(self, rows: DataFrame, tag: str) -> DataFrame:
         path = f"{self.location}_staging/{tag}-{uuid.uuid4().hex[:12]}"
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]) \
-            .write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(self.schema).parquet(path)
+        staged = self._with_day(rows)
+        staged.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(staged.schema).parquet(path)
 
-    def _replace_contents(self, table: DataFrame) -> None:
+    def _replace_contents(self, table: DataFrame, only_touched_days: bool = False) -> None:
+        """Overwrite the table with ``table``; with ``only_touched_days`` only
+        the day partitions that ``table`` holds are replaced."""
         staged = self._stage(table, "merged")
-        staged.write.insertInto(self.name, overwrite=True)
+        mode = "dynamic" if only_touched_days and self.day_of is not None else "static"
+        with _overwrite_mode(staged.sparkSession, mode):
+            staged.write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
 
     def merge(self, new_rows: DataFrame,
@@ -86,14 +146,24 @@ class KeyedTable:
         """Merge ``new_rows`` into the table in one step.
 
         ``combine(stored, staged)`` builds the table after the merge; by
-        default staged rows replace stored rows with the same key.
+        default staged rows replace stored rows with the same key. On a table
+        partitioned by day, the default merge reads and rewrites only the
+        days of the staged rows.
         """
         if new_rows.isEmpty():
             return
         staged = self._stage(new_rows, "new")
-        stored = self.read()
-        merged = combine(stored, staged) if combine else merge_ops.upsert(stored, staged, self.key)
-        self._replace_contents(merged)
+        stored = self._stored().select(*staged.columns)
+        if combine is not None or self.day_of is None:
+            plain = [c for c in staged.columns if c != DAY]
+            merged = (combine(stored.select(*plain), staged.select(*plain)) if combine
+                      else merge_ops.upsert(stored.select(*plain), staged.select(*plain), self.key))
+            self._replace_contents(merged)
+            return
+        touched = staged.select(DAY).distinct()
+        in_touched = stored.join(touched, DAY, "left_semi")
+        merged = merge_ops.upsert(in_touched, staged, self.key)
+        self._replace_contents(merged, only_touched_days=True)
 
     def replace_sessions(self, new_sessions: DataFrame) -> None:
         """Delete stored sessions the new ones supersede, then insert the new ones,
@@ -133,9 +203,10 @@ class AppendTable:
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
                           F.lit(run_id).alias(self.RUN),
                           F.lit(int(batch_id)).cast("bigint").alias(self.BATCH))
-        # Dynamic partition overwrite replaces only this batch's partition.
-        out.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        out.write.insertInto(self.name, overwrite=True)
+        # Dynamic partition overwrite replaces only this batch's partition. A
+        # micro-batch runs on the stream's own session, so set it there.
+        with _overwrite_mode(out.sparkSession, "dynamic"):
+            out.write.insertInto(self.name, overwrite=True)
 
     def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 from taxiwave import schemas
 from taxiwave.plans.results import append_table, result_table
@@ -71,3 +72,19 @@ def test_append_table_stores_a_replayed_batch_once_and_a_new_run_again(spark):
     assert table.read().count() == 2
     table.write_batch(data, "run-b", 0)
     assert table.read().count() == 4
+
+
+def test_a_merge_rewrites_only_the_days_it_touches(spark):
+    other_day = HOUR - dt.timedelta(days=1)
+    table = result_table(spark, "zone_revenue_hourly", schemas.ZONE_REVENUE,
+                         schemas.ZONE_REVENUE_KEY,
+                         revenue(spark, [(other_day, 1, 1, 1.0), (HOUR, 1, 2, 2.0)]))
+    folder = Path(table.location.removeprefix("file:"))
+
+    def files(day):
+        return sorted(p.name for p in (folder / f"_day={day}").glob("*.parquet"))
+
+    before = files(other_day.date())
+    table.merge(revenue(spark, [(HOUR, 1, 5, 5.0), (HOUR, 2, 1, 1.5)]))
+    assert files(other_day.date()) == before
+    assert rows(table) == Counter([(other_day, 1, 1, 1.0), (HOUR, 1, 5, 5.0), (HOUR, 2, 1, 1.5)])
