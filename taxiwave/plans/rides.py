@@ -345,3 +345,26 @@ def ride_console_preview(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
     order = Window.orderBy("timestamp", "partition", "offset")
     return first.select(F.row_number().over(order).cast("int").alias("n"), "partition", "offset",
                         line.alias("line"))
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: how long after their event time ride messages arrive.
+
+    ``delay`` is the message timestamp minus the pickup time, in seconds, over
+    timed records. Returns the count, the share arriving more than 5 seconds
+    after the event, approximate 50th, 90th and 99th percentiles and the
+    maximum; the percentiles come from Spark's mergeable quantile sketch, so
+    a busy partition is summarised without gathering its rows.
+    """
+    recs = timed_rides(spark, data_dir)
+    delay = ((F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("event_ts")))
+             / F.lit(1_000_000.0)).alias("delay")
+    q = F.percentile_approx("delay", [0.5, 0.9, 0.99], 10_000)
+    return (recs.select("partition", delay)
+            .groupBy("partition")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 (F.count_if(F.col("delay") > 5) / F.count(F.lit(1))).alias("share_over_5s"),
+                 q.alias("_q"), F.max("delay").alias("max_delay"))
+            .select("partition", "records", "share_over_5s",
+                    F.col("_q")[0].alias("p50_delay"), F.col("_q")[1].alias("p90_delay"),
+                    F.col("_q")[2].alias("p99_delay"), "max_delay"))

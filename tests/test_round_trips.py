@@ -190,3 +190,33 @@ def test_start_positions_stay_where_the_first_run_saved_them(spark, smallest, tm
     assert again.count() == first
     fresh = rides.topic_stream_from_time(spark, smallest, dt.datetime(2030, 1, 1))
     assert fresh.count() == 0
+
+
+def test_arrival_delay_profile_against_exact_figures(spark, smallest):
+    import numpy as np
+
+    got = {r.partition: r for r in rides.arrival_delay_profile(spark, smallest).collect()}
+    recs = distinct_records("sf0.001")
+    by_part: dict[int, list[float]] = {}
+    for part, stamp, raw in zip(recs["partition"], recs["timestamp"], recs["value"]):
+        try:
+            msg = json.loads(bytes(raw).decode("utf-8")) if raw is not None else None
+        except ValueError:
+            continue
+        ms = lenient_number(msg.get("tpep_pickup_datetime"), True) if isinstance(msg, dict) else None
+        if ms is None:
+            continue
+        arrival = pd.Timestamp(stamp).tz_localize(None) if pd.Timestamp(stamp).tzinfo is None \
+            else pd.Timestamp(stamp).tz_convert("UTC").tz_localize(None)
+        by_part.setdefault(int(part), []).append(
+            (arrival - pd.Timestamp(EPOCH + dt.timedelta(milliseconds=ms))).total_seconds())
+    assert set(got) == set(by_part)
+    for part, delays in by_part.items():
+        r, d = got[part], np.sort(np.array(delays))
+        assert r.records == len(d)
+        assert r.max_delay == pytest.approx(d[-1])
+        assert r.share_over_5s == pytest.approx(float((d > 5).mean()))
+        # The sketch returns an element whose rank is within 1/10000 of the target.
+        for q, value in ((0.5, r.p50_delay), (0.9, r.p90_delay), (0.99, r.p99_delay)):
+            lo, hi = d[max(0, int(np.floor(q * len(d))) - 1)], d[min(len(d) - 1, int(np.ceil(q * len(d))))]
+            assert lo <= value <= hi
