@@ -16,6 +16,8 @@ among the pieces of their length.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -45,55 +47,47 @@ LEARNING_RATE, STEP_SHARE = 0.5, 0.5
 PRICED = 64
 
 
-class WordTokenizer:
-    """Token ids of whole texts, encoding each distinct word once.
+class WordIds(dict):
+    """Little-endian 32-bit token ids of words, each encoded when first asked for.
 
-    It suits tokenizers that split at white space and drop it: the ids of a
-    text are then those of its words in order.
+    It suits a byte-level tokenizer that ignores case, splits at white space
+    and between letters and marks, and drops the white space: the ids of a
+    text are then those of its words in order. Keys are UTF-8.
     """
 
+    LATIN = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def _encode(self, words: list[bytes]) -> None:
-        # A letter run before a final comma or full stop is a token boundary,
-        # and a run of ASCII letters is a single piece for the model.
-        plain, other, ended = set(), [], []
-        for word in words:
-            stem = word[:-1]
-            if word[-1:] in b".," and stem.isalpha():
-                ended.append(word)
-                plain.add(stem)
-            elif word.isalpha():
-                plain.add(word)
+        # Byte-level vocabularies write a printable byte as itself and the others from U+0100 on.
+        shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        hidden = [b for b in range(256) if b not in shown]
+        self.letters = dict(zip(hidden, range(256, 256 + len(hidden))))
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace").lower()
+        if len(word) > 1 and word[-1:] in (b".", b",") and self.LATIN.fullmatch(text, 0, len(text) - 1):
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            if self.LATIN.fullmatch(text):  # one piece: the model can be asked directly
+                found = [t.id for t in self.tokenizer.model.tokenize(
+                    text.encode().decode("latin-1").translate(self.letters))]
             else:
-                other.append(word)
-        plain = [w for w in plain if w not in self.known]
-        model = self.tokenizer.model
-        for word in plain:
-            self.known[word] = np.array([t.id for t in model.tokenize(word.decode())], dtype="<u4").tobytes()
-        marks = [b".", b","]
-        encoded = self.tokenizer.encode_batch_fast([w.decode(errors="replace") for w in other + marks],
-                                                   add_special_tokens=False)
-        for word, ids in zip(other + marks, encoded):
-            self.known[word] = np.array(ids.ids, dtype="<u4").tobytes()
-        for word in ended:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
-
-    def ids(self, texts: list[bytes]) -> list[bytes]:
-        """Little-endian 32-bit ids of each UTF-8 text."""
-        split = [t.lower().split() for t in texts]
-        new = set().union(*split)
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        new = [w for w in new if w not in self.known]
-        if new:
-            self._encode(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+                found = self.tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        if len(self) >= WORDS_KEPT:
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a whole text."""
+        # Lower case saves entries, but may spell a special token such as <|endoftext|>.
+        text = text if b"<|" in text else text.lower()
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
@@ -104,13 +98,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFra
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, end = WordTokenizer(tokenizer_path), np.array([END_ID], dtype="<u4").tobytes()
+        words, end = WordIds(tokenizer_path), struct.pack("<I", END_ID)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
                 out = []
-                for doc_id, ids in zip(part["doc_id"], tokenizer.ids([t or b"" for t in part["text"]])):
-                    ids += end
+                for doc_id, text in zip(part["doc_id"], part["text"]):
+                    ids = words.encode(text or b"") + end
                     for k, i in enumerate(range(0, len(ids), 4 * capacity)):
                         piece = ids[i:i + 4 * capacity]
                         out.append((doc_id, k, i // 4, len(piece) // 4, zlib.crc32(piece)))
