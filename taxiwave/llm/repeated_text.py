@@ -31,7 +31,9 @@ from .staging import Staging
 #: Bytes hashed at a position, and positions a trigger is the smallest of (a power of two).
 GRAM, REACH = 8, 256
 #: Edge phrases with one core that a task compares by itself; larger groups are counted by Spark.
-EDGES = 2_000
+EDGES = 50_000
+#: Bytes that are hashed in one go.
+CHUNK = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -61,41 +63,81 @@ class Fingerprints:
         return (self.sums[last - GRAM + 1] - self.sums[first]) * self.inverses[first]
 
 
-def phrases(text: bytes, length: int) -> pd.DataFrame:
-    """Starts of the strings of ``length`` bytes, grouped by their trigger.
+def chunks(texts: list[bytes]) -> Iterator[tuple[int, Fingerprints, np.ndarray, np.ndarray]]:
+    """Neighbouring texts hashed together: the first one's number, fingerprints, and their offsets and sizes."""
+    size = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+    done = 0
+    while done < len(texts):
+        many = max(1, int(np.searchsorted(np.cumsum(size[done:]), CHUNK)))
+        part = size[done:done + many]
+        yield done, Fingerprints(b"".join(texts[done:done + many])), np.cumsum(part) - part, part
+        done += many
+
+
+def counted(number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row ``k`` repeated ``number[k]`` times, its ``k`` and the turn from 0."""
+    row = np.repeat(np.arange(len(number)), number)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number)
+
+
+def phrases(docs: np.ndarray, texts: list[bytes], length: int) -> Iterator[pd.DataFrame]:
+    """Starts of the strings of ``length`` bytes, grouped by their trigger; no text may be shorter.
 
     ``first`` to ``last`` (inclusive) are starts with the trigger ``anchor``;
     ``core`` marks what all strings with such a trigger hold, and ``whole``
     everything that the strings of this phrase reach.
     """
-    marks = Fingerprints(text)
-    at = np.arange(len(marks.grams))
-    step = 1
-    while step < REACH:
-        left, right = at[:-step], at[step:]
-        at = np.where(marks.grams[right] < marks.grams[left], right, left)
-        step *= 2
-    at = at[:len(text) - length + 1]
-    first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-    last, anchor = np.r_[first[1:], len(at)] - 1, at[first]
-    core = marks.of(anchor, anchor + length - REACH + 1)
-    shape = ((anchor - first) * 1024 + last - first).astype(np.uint64)
-    whole = marks.of(first, last + length) ^ shape * np.uint64(BASE)
-    return pd.DataFrame({"first": first, "last": last, "anchor": anchor, "core": core.view(np.int64),
-                         "whole": whole.view(np.int64)})
-
-
-def string_marks(data: bytes, anchor: int, length: int) -> np.ndarray:
-    """Fingerprints of the strings that start in an edge phrase, distinct by distance to the trigger."""
-    start = np.arange(len(data) - length + 1)
-    mark = Fingerprints(data).of(start, start + length)
-    return (mark ^ (anchor - start).astype(np.uint64) * np.uint64(BASE)).view(np.int64)
-
-
-def stretches(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last position of every run of true flags."""
-    change = np.diff(np.r_[False, flags, False].astype(np.int8))
-    return np.flatnonzero(change == 1), np.flatnonzero(change == -1) - 1
+    for done, marks, offset, size in chunks(texts):
+        at = np.arange(len(marks.grams))
+        step = 1
+        while step < REACH:
+            left, right = at[:-step], at[step:]
+            at = np.where(marks.grams[right] < marks.grams[left], right, left)
+            step *= 2
+        text, start = counted(size - length + 1)
+        start += offset[text]
+        at = at[start]
+        opens = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (text[1:] != text[:-1])])
+        first, last, anchor = start[opens], start[np.r_[opens[1:], len(at)] - 1], at[opens]
+        core = marks.of(anchor, anchor + length - REACH + 1)
+        shape = ((anchor - first) * 1024 + last - first).astype(np.uint64)
+        whole = marks.of(first, last + length) ^ shape * np.uint64(BASE)
+        begin = offset[text[opens]]
+        yield pd.DataFrame({"doc": docs[done + text[opens]], "first": first - begin, "last": last - begin,
+                            "anchor": anchor - begin, "core": core.view(np.int64), "whole": whole.view(np.int64)})
+
+
+def edge_strings(edges: pd.DataFrame, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, turn and mark of every string that starts in an edge phrase.
+
+    Marks are distinct by the distance to the trigger as well.
+    """
+    rows, turns, found = [], [], []
+    anchors = edges["anchor"].to_numpy()
+    for done, marks, offset, size in chunks(edges["data"].tolist()):
+        row, turn = counted(size - length + 1)
+        start = offset[row] + turn
+        distance = (anchors[done + row] - turn).astype(np.uint64)
+        rows.append(done + row)
+        turns.append(turn)
+        found.append((marks.of(start, start + length) ^ distance * np.uint64(BASE)).view(np.int64))
+    return np.concatenate(rows), np.concatenate(turns), np.concatenate(found)
+
+
+def compare_edges(edges: pd.DataFrame, length: int) -> pd.DataFrame:
+    """Starts of strings that occur twice among the edge phrases of one core; rows are sorted by core."""
+    row, turn, mark = edge_strings(edges, length)
+    core = edges["core"].to_numpy()[row]
+    order = np.argsort(mark, kind="stable")
+    same = (mark[order[1:]] == mark[order[:-1]]) & (core[order[1:]] == core[order[:-1]])
+    again = np.zeros(len(mark), dtype=bool)
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    at = np.flatnonzero(again & (edges["times"].to_numpy()[row] == 1))
+    apart = (np.diff(at) != 1) | (np.diff(row[at]) != 0)
+    first, last = at[np.r_[True, apart][:len(at)]], at[np.r_[apart, True][-len(at):] if len(at) else []]
+    start = edges["first"].to_numpy()
+    return pd.DataFrame({"doc": edges["doc"].to_numpy()[row[first]], "first": start[row[first]] + turn[first],
+                         "last": start[row[first]] + turn[last]})
 
 
 def repeated_starts(spark: SparkSession, docs: DataFrame, length: int) -> DataFrame:
@@ -107,10 +149,7 @@ def repeated_starts(spark: SparkSession, docs: DataFrame, length: int) -> DataFr
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.iloc[at:at + 200]
-                found = [phrases(t, length).assign(doc=d) for d, t in zip(part["doc"], part["data"])]
-                yield pd.concat(found)[["doc", "first", "last", "anchor", "core", "whole"]]
+            yield from phrases(batch["doc"].to_numpy(), batch["data"].tolist(), length)
 
     place = "doc long, first int, last int, anchor int"
     parsed = staging.write(docs.where(F.length("data") >= length).mapInPandas(
@@ -133,24 +172,27 @@ def repeated_starts(spark: SparkSession, docs: DataFrame, length: int) -> DataFr
         "doc", "edge.*", F.expr(f"substring(data, edge.first + 1, edge.last - edge.first + {length})").alias("data"))
     cut = staging.write(cut.withColumn("anchor", F.col("anchor") - F.col("first")), "edges")
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        marks = [string_marks(d, a, length) for d, a in zip(group["data"], group["anchor"])]
-        _, which, times = np.unique(np.concatenate(marks), return_inverse=True, return_counts=True)
-        again, rows = times[which] > 1, []
-        for doc, start, mark, own in zip(group["doc"], group["first"], marks, group["times"]):
-            flags, again = again[:len(mark)], again[len(mark):]
-            rows += [(doc, start + a, start + b) for a, b in zip(*stretches(flags))] if own == 1 else []
-        return pd.DataFrame(rows, columns=["doc", "first", "last"])
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            complete = int(np.searchsorted(held["core"].to_numpy(), held["core"].iloc[-1]))
+            if complete:
+                yield compare_edges(held.iloc[:complete], length)
+                held = held.iloc[complete:]
+        if held is not None and len(held):
+            yield compare_edges(held, length)
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, start, anchor, core, own, data in zip(*(batch[c] for c in batch.columns)):
-                mark = string_marks(data, anchor, length)
-                yield pd.DataFrame({"doc": doc, "first": start + np.arange(len(mark)), "core": core, "own": own == 1,
-                                    "mark": mark})
-
-    few = cut.where(F.col("size") <= EDGES).groupBy("core").applyInPandas(compare, "doc long, first int, last int")
-    single = cut.where(F.col("size") > EDGES).select("doc", "first", "anchor", "core", "times", "data").mapInPandas(
+            row, turn, mark = edge_strings(batch, length)
+            column = {c: batch[c].to_numpy()[row] for c in ("doc", "first", "core", "times")}
+            yield pd.DataFrame({"doc": column["doc"], "first": column["first"] + turn, "core": column["core"],
+                                "own": column["times"] == 1, "mark": mark})
+
+    few = cut.where(F.col("size") <= EDGES).repartition("core").sortWithinPartitions("core").mapInPandas(
+        compare, "doc long, first int, last int")
+    single = cut.where(F.col("size") > EDGES).mapInPandas(
         expand, "doc long, first int, core long, own boolean, mark long")
     again = single.groupBy("core", "mark").count().where("count > 1").select("core", "mark")
     many = single.where("own").join(again, ["core", "mark"]).select("doc", "first", F.col("first").alias("last"))
