@@ -43,9 +43,12 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the mix takes, each as often as it is taken."""
+    """The documents that the mix takes, each as often as it is taken.
+
+    The list of documents taken grows with the corpus, so it is never broadcast.
+    """
     taken = mixing.mix(spark, docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    repeated = docs.join(taken.hint("merge"), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(*docs.columns)
 
 
