@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from .. import schemas
 
 CORRUPT = "_corrupt_record"
+JSON_NUMBER = r"^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 
 # The exact key set a strict ride decoder accepts.
 STRICT_RIDE_KEYS = sorted(schemas.RIDE_FIELDS)
@@ -40,7 +41,8 @@ def parse_object(text: Column, wire: T.StructType) -> Column:
     """
     schema = T.StructType(list(wire.fields) + [T.StructField(CORRUPT, T.StringType())])
     return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT,
-                                      "mode": "PERMISSIVE"})
+                                      "mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                                      "allowNonNumericNumbers": "false"})
 
 
 def is_object(parsed: Column) -> Column:
@@ -49,8 +51,11 @@ def is_object(parsed: Column) -> Column:
 
 
 def as_double(text: Column) -> Column:
-    """A number, or a quoted number, as a double; anything else null."""
-    return text.try_cast(T.DoubleType())
+    """A number, or a quoted number, as a double; anything else null.
+
+    Only JSON's own notation counts, so ``NaN``, ``Infinity`` and ``5d`` are null.
+    """
+    return F.when(text.rlike(JSON_NUMBER), text.try_cast(T.DoubleType()))
 
 
 def as_integral(text: Column, target: T.DataType = T.IntegerType()) -> Column:

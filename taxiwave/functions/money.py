@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Far above any fare: 90,000 amounts of this size still fit a BIGINT sum of cents.
+LARGEST = 1e12
+
+
 def cents(amount: Column) -> Column:
-    """A whole-cent amount as BIGINT cents; null and NaN give null."""
-    clean = F.when(~F.isnan(amount), amount)
+    """A whole-cent amount as BIGINT cents.
+
+    Null, NaN and amounts of :data:`LARGEST` or more give null, so one broken
+    message can neither stop a job nor overflow a sum.
+    """
+    clean = F.when(F.abs(amount) < LARGEST, amount)
     return F.round(clean * 100).cast(T.LongType())
 
 

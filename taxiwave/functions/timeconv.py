@@ -16,8 +16,8 @@ WIRE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def from_epoch_millis(ms: Column) -> Column:
-    """Epoch milliseconds to an instant (``TIMESTAMP``)."""
-    return F.timestamp_millis(ms)
+    """Epoch milliseconds to an instant (``TIMESTAMP``); null outside the years 1 to 9999."""
+    return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), F.timestamp_millis(ms))
 
 
 def to_epoch_millis(ts: Column) -> Column:

@@ -22,7 +22,7 @@ from ..sources.result_tables import AppendTable, KeyedTable
 from ..sources.tables import read_table
 from ..streaming.jobs import run_append_job, run_per_record_job
 from ..streaming.per_record import WindowJobSpec
-from ..streaming.sources import at_positions, file_topic_stream
+from ..streaming.sources import at_positions, table_stream
 from . import rides
 from .results import append_table, rejects_table, result_table
 
@@ -37,12 +37,12 @@ HOURLY_TIPS = WindowJobSpec(3600, keys=(), count_name=None, amount="tip_amount",
 
 def ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides topic dump of ``data_dir`` as a stream."""
-    return file_topic_stream(spark, data_dir, "ride_topic.parquet")
+    return table_stream(spark, data_dir, "ride_topic")
 
 
 def green_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The green-trips topic dump of ``data_dir`` as a stream."""
-    return file_topic_stream(spark, data_dir, "green_topic.parquet")
+    return table_stream(spark, data_dir, "green_topic")
 
 
 def topic_partitions(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

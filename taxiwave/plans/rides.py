@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import codec, money
-from ..functions.timeconv import to_wall_clock
+from ..functions.timeconv import from_epoch_millis, to_wall_clock
 from ..operators import lateness, windows
 from ..session import fresh_dir
 from ..sources import topics
@@ -284,7 +284,7 @@ def processed_event_columns(rides: DataFrame) -> DataFrame:
     """The five columns of the processed_events table from decoded rides."""
     return rides.select(
         "PULocationID", "DOLocationID", "trip_distance", "total_amount",
-        to_wall_clock(F.timestamp_millis(F.col("tpep_pickup_datetime"))).alias("pickup_datetime"))
+        to_wall_clock(from_epoch_millis(F.col("tpep_pickup_datetime"))).alias("pickup_datetime"))
 
 
 def ride_pass_through_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +318,9 @@ def python_float_text(x: Column) -> Column:
     Python prints a float (plain notation up to 1e16)."""
     plain = F.regexp_replace(
         F.regexp_replace(x.cast(T.DecimalType(38, 10)).cast("string"), "0+$", ""), r"\.$", ".0")
-    return F.when(F.abs(x) >= 1e7, plain).otherwise(x.cast("string"))
+    small = F.regexp_replace(x.cast(T.DecimalType(38, 25)).cast("string"), "0+$", "")
+    return (F.when(F.abs(x) >= 1e7, plain).when((F.abs(x) < 1e-3) & (x != 0), small)
+            .otherwise(x.cast("string")))
 
 
 def ride_console_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -333,7 +335,7 @@ def ride_console_preview(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
     ms = F.col("tpep_pickup_datetime")
     frac = F.pmod(ms, F.lit(1000))
     pickup = F.concat(
-        F.date_format(F.timestamp_millis(ms), "yyyy-MM-dd HH:mm:ss"),
+        F.date_format(from_epoch_millis(ms), "yyyy-MM-dd HH:mm:ss"),
         F.when(frac != 0, F.concat(F.lit("."), F.lpad((frac * 1000).cast("string"), 6, "0")))
         .otherwise(F.lit("")))
     line = F.concat(

@@ -35,12 +35,6 @@ def read_topic(spark: SparkSession, data_dir: str, name: str,
     return read_table(spark, data_dir, name, columns)
 
 
-def kafka_options(bootstrap: str, topic: str, starting: str = "earliest") -> dict[str, str]:
-    """Options for reading ``topic`` live with Spark's Kafka source."""
-    return {"kafka.bootstrap.servers": bootstrap, "subscribe": topic,
-            "startingOffsets": starting, "failOnDataLoss": "false"}
-
-
 def distinct_records(df: DataFrame) -> DataFrame:
     """Each ``(topic, partition, offset)`` once.
 

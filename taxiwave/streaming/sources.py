@@ -28,6 +28,16 @@ def file_topic_stream(spark: SparkSession, folder: str, file_glob: str | None =
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, data_dir: str, table: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a topic dump of a data folder, stored as one file or as a folder of part files.
+
+    A file stream needs a folder or a pattern; the pattern matches just this table.
+    """
+    return file_topic_stream(spark, f"{data_dir.rstrip('/')}/{table}.parque[t]",
+                             max_files_per_trigger=max_files_per_trigger)
+
+
 def kafka_topic_stream(spark: SparkSession, bootstrap: str, topic: str,
                        starting_offsets: str = "earliest",
                        max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -35,14 +45,14 @@ def kafka_topic_stream(spark: SparkSession, bootstrap: str, topic: str,
 
     ``starting_offsets`` is ``earliest``, ``latest`` or the JSON of saved
     positions; it applies to the first run only, a restarted query resumes
-    from its checkpoint.
+    from its checkpoint. A query fails if offsets it still needs have expired,
+    rather than skip them.
     """
     prepare(spark)
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap)
               .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()

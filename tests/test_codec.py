@@ -102,3 +102,19 @@ def test_epoch_millis_truncate_towards_negative_infinity(spark):
         "t timestamp_ntz")
     got = [r[0] for r in df.select(to_epoch_millis(F.col("t"))).collect()]
     assert got == [1759276800000, -1]
+
+
+def test_broken_numbers_are_left_out_and_stop_nothing(spark):
+    from pyspark.sql import functions as F
+
+    from taxiwave.functions import codec, money, timeconv
+
+    # Payloads made up for this test: amounts and times that no trip can have.
+    amounts = ["1e300", '"Infinity"', '"NaN"', '"5d"', '"2.5"', "3"]
+    rows = [(('{"PULocationID": 1, "total_amount": %s, "tpep_pickup_datetime": 999999999999999999}' % a).encode(),)
+            for a in amounts]
+    found = codec.decode_rides(spark.createDataFrame(rows, "value binary"))
+    assert [r.total_amount for r in found.collect()] == [1e300, None, None, None, 2.5, 3.0]
+    total = found.agg(money.exact_sum(F.col("total_amount")).alias("total"), F.count("*").alias("trips"),
+                      F.count(timeconv.from_epoch_millis(F.col("tpep_pickup_datetime"))).alias("timed")).first()
+    assert (total.total, total.trips, total.timed) == (5.5, 6, 0)

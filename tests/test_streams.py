@@ -154,3 +154,16 @@ def test_processor_keeps_a_bounded_number_of_state_versions(spark, smallest, tmp
     logged = sorted(p.name for p in (tmp_path / "state" / "progress").iterdir()
                     if p.name.startswith("version="))
     assert logged == [f"version={v}" for v in range(6 - PerRecordWindows.RETAIN, 6)]
+
+
+def test_topic_stored_as_part_files_streams_like_one_file(spark, smallest, tmp_path):
+    from taxiwave.plans.restarts import ride_stream
+
+    spark.read.parquet(f"{smallest}/ride_topic.parquet").repartition(4).write.parquet(f"{tmp_path}/ride_topic.parquet")
+    counts = []
+    for k, folder in enumerate((smallest, str(tmp_path))):
+        query = (ride_stream(spark, folder).writeStream.format("memory").queryName(f"layout_{k}")
+                 .option("checkpointLocation", f"{tmp_path}/checkpoint-{k}").trigger(availableNow=True).start())
+        query.awaitTermination(120)
+        counts.append(spark.table(f"layout_{k}").count())
+    assert counts[0] == counts[1] > 0
