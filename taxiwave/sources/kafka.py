@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .. import schemas
+from .tables import read_if_present
+
 
 def publish_options(bootstrap: str, topic: str, extra: dict[str, str] | None = None) -> dict[str, str]:
     """Options of the Kafka sink for ``topic``."""
@@ -55,20 +58,30 @@ def publish_to_folder(messages: DataFrame, folder: str, topic: str, partitions:
     return the number of messages sent.
 
     Each topic partition receives one contiguous range of ``seq`` in order;
-    offsets count up from 0 inside each partition and every message is
-    stamped ``sent_at`` (now by default) as a log-append time.
+    offsets go on from the largest one stored in the partition, from 0 in a
+    new folder, and every message is stamped ``sent_at`` (now by default) as
+    a log-append time. One publisher may write to a folder at a time.
     """
     stamp = sent_at or _dt.datetime.now(_dt.timezone.utc)
-    # Offsets follow the order of seq inside each partition's range.
+    # Offsets follow the order of seq inside each partition's range: the lower
+    # 33 bits of the generated id count the rows of a task.
     ranged = (messages.select("seq", "value").repartitionByRange(partitions, "seq")
-              .withColumn("partition", F.spark_partition_id()))
-    in_partition = Window.partitionBy("partition").orderBy("seq")
+              .sortWithinPartitions("seq")
+              .select("value", F.spark_partition_id().alias("partition"),
+                      F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("row")))
+    stored = read_if_present(messages.sparkSession, folder, schemas.TOPIC)
+    first = F.lit(0)
+    if stored is not None:
+        following = stored.where(F.col("topic") == topic).groupBy("partition").agg(
+            (F.max("offset") + 1).alias("following"))  # one row per topic partition
+        ranged = ranged.join(F.broadcast(following), "partition", "left")
+        first = F.coalesce("following", F.lit(0))
     dump = ranged.select(
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.col("partition").cast(T.IntegerType()).alias("partition"),
-        (F.row_number().over(in_partition) - 1).cast(T.LongType()).alias("offset"),
+        (first + F.col("row")).cast(T.LongType()).alias("offset"),
         F.lit(stamp).cast(T.TimestampType()).alias("timestamp"),
         F.lit(1).cast(T.IntegerType()).alias("timestampType"))
     sent = Observation("sent")

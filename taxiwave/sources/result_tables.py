@@ -61,6 +61,12 @@ def _exists(spark: SparkSession, location: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
 
+def _delete(spark: SparkSession, location: str) -> None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -126,33 +132,44 @@ class KeyedTable:
         self._replace_contents(self.spark.createDataFrame([], self.schema))
 
     # -- writes -----------------------------------------------------------
-    def _stage(self, rows: DataFrame, tag: str) -> DataFrame:
+    @contextmanager
+    def _staged(self, rows: DataFrame, tag: str):
+        """``rows`` computed once into a staging folder, deleted after use.
+
+        If the write that uses them fails, the folder stays: it then holds
+        the rows that the table was to have.
+        """
         path = f"{self.location}_staging/{tag}-{uuid.uuid4().hex[:12]}"
         staged = self._with_day(rows)
         staged.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(staged.schema).parquet(path)
+        yield self.spark.read.schema(staged.schema).parquet(path)
+        _delete(self.spark, path)
 
     def _replace_contents(self, table: DataFrame, only_touched_days: bool = False) -> None:
         """Overwrite the table with ``table``; with ``only_touched_days`` only
         the day partitions that ``table`` holds are replaced."""
-        staged = self._stage(table, "merged")
         mode = "dynamic" if only_touched_days and self.day_of is not None else "static"
-        with _overwrite_mode(staged.sparkSession, mode):
+        with self._staged(table, "merged") as staged, _overwrite_mode(staged.sparkSession, mode):
             staged.write.insertInto(self.name, overwrite=True)
         self.spark.catalog.refreshTable(self.name)
 
     def merge(self, new_rows: DataFrame,
-              combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
+              combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+              always: bool = False) -> None:
         """Merge ``new_rows`` into the table in one step.
 
         ``combine(stored, staged)`` builds the table after the merge; by
         default staged rows replace stored rows with the same key. On a table
         partitioned by day, the default merge reads and rewrites only the
-        days of the staged rows.
+        days of the staged rows. Without new rows nothing happens, unless
+        ``always`` says that ``combine`` may still remove stored rows.
         """
-        if new_rows.isEmpty():
-            return
-        staged = self._stage(new_rows, "new")
+        with self._staged(new_rows, "new") as staged:
+            if always or not staged.isEmpty():
+                self._merge_staged(staged, combine)
+
+    def _merge_staged(self, staged: DataFrame,
+                      combine: Callable[[DataFrame, DataFrame], DataFrame] | None) -> None:
         stored = self._stored().select(*staged.columns)
         if combine is not None or self.day_of is None:
             plain = [c for c in staged.columns if c != DAY]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from .. import schemas
 from ..session import prepare
@@ -24,3 +26,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
+
+
+def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet rows under ``path``, or None where nothing was written yet."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -71,6 +71,8 @@ def run_per_record_job(spark: SparkSession, stream: DataFrame,
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if proc.applied(run_id, batch_id):
+            # The stream's own state still has to advance past a batch given again.
+            batch.write.format("noop").mode("overwrite").save()
             return
         # The batch feeds the rejects, the count and the windows: read it once.
         batch = batch.persist()

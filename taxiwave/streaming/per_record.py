@@ -38,7 +38,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +45,7 @@ from pyspark.sql import types as T
 from ..functions import money
 from ..operators import lateness, merge, sessions
 from ..sources.result_tables import KeyedTable
+from ..sources.tables import read_if_present
 
 
 @dataclass
@@ -120,10 +120,7 @@ class PerRecordWindows:
 
     # -- state --------------------------------------------------------------
     def _progress(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(PROGRESS).parquet(f"{self.state_dir}/progress")
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, f"{self.state_dir}/progress", PROGRESS)
 
     def _progress_rows(self) -> list:
         """The recent applied batches, one small row each, oldest first.
@@ -168,10 +165,7 @@ class PerRecordWindows:
     def _read_version(self, part: str, version: int | None) -> DataFrame | None:
         if version is None:
             return None
-        try:
-            return self.spark.read.parquet(f"{self.state_dir}/{part}/v={version}")
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, f"{self.state_dir}/{part}/v={version}")
 
     def _record_columns(self) -> list[str]:
         cols = ["topic", "partition", "offset", "timestamp", "event_ts", *self.spec.keys]
@@ -267,13 +261,14 @@ class PerRecordWindows:
     def settle_all(self, run_id: str) -> None:
         """Settle every pending record: the input is complete.
 
-        Recorded as batch ``-1`` of ``run_id``, so it is applied once.
+        More input may still follow in a later run of the same job, so each
+        settling is a batch of its own, numbered downwards from ``-1``.
         """
         last = self._last()
         pending = self._read_version("pending", None if last is None else last["version"])
         if pending is None or pending.isEmpty():
             return
-        self.process(pending.limit(0), run_id, -1, 0, settle_all=True)
+        self.process(pending.limit(0), run_id, -1 - last["version"], 0, settle_all=True)
 
     # -- tumbling windows ---------------------------------------------------
     def _window_aggs(self) -> list[Column]:
@@ -351,7 +346,8 @@ class PerRecordWindows:
                 & s[zone].eqNullSafe(gone[zone])
             return merge.upsert(s.join(gone, on, "left_anti"), staged, self.sink.key)
 
-        self.sink.merge(closed.select(*[f.name for f in self.sink.schema.fields]), combine)
+        # A late record can reopen a written session when no other one closes.
+        self.sink.merge(closed.select(*[f.name for f in self.sink.schema.fields]), combine, always=True)
         # A session that ended more than a gap before the watermark can no
         # longer be extended by a record that is still accepted.
         keep = (merged.where(F.col("_e") + F.lit(2 * gap_us) > F.lit(closed_at))

@@ -8,12 +8,17 @@ The file form never infers a schema; each new dump file is new data, and
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..session import prepare
 
+#: Dump files read in one micro-batch, at most.
+FILES_PER_BATCH = 256
+
 
 def file_topic_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,29 +38,45 @@ def table_stream(spark: SparkSession, data_dir: str, table: str,
     """Stream a topic dump of a data folder, stored as one file or as a folder of part files.
 
     A file stream needs a folder or a pattern; the pattern matches just this table.
+    A dump may repeat a record in any later file, so the records already read are
+    part of the query's checkpointed state and each one is delivered once.
     """
-    return file_topic_stream(spark, f"{data_dir.rstrip('/')}/{table}.parque[t]",
-                             max_files_per_trigger=max_files_per_trigger)
+    stream = file_topic_stream(spark, f"{data_dir.rstrip('/')}/{table}.parque[t]",
+                               max_files_per_trigger=max_files_per_trigger or FILES_PER_BATCH)
+    return stream.dropDuplicates(list(schemas.RECORD_KEY))
+
+
+def kafka_options(bootstrap: str, topic: str, starting_offsets: str = "earliest",
+                  starting_time: _dt.datetime | None = None,
+                  max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+    """Options of the Kafka source; see :func:`kafka_topic_stream`."""
+    options = {"kafka.bootstrap.servers": bootstrap, "subscribe": topic}
+    if starting_time is None:
+        options["startingOffsets"] = starting_offsets
+    else:
+        options["startingTimestamp"] = str(int(starting_time.timestamp() * 1000))
+        options["startingOffsetsByTimestampStrategy"] = "latest"
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap: str, topic: str,
                        starting_offsets: str = "earliest",
+                       starting_time: _dt.datetime | None = None,
                        max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Stream ``topic`` with Spark's Kafka source.
 
     ``starting_offsets`` is ``earliest``, ``latest`` or the JSON of saved
-    positions; it applies to the first run only, a restarted query resumes
-    from its checkpoint. A query fails if offsets it still needs have expired,
+    positions. With ``starting_time`` each partition starts at its first
+    message stamped at or after that time, or at its end if there is none.
+    Both apply to the first run only, a restarted query resumes from its
+    checkpoint. A query fails if offsets it still needs have expired,
     rather than skip them.
     """
     prepare(spark)
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", bootstrap)
-              .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets))
-    if max_offsets_per_trigger:
-        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load()
+    options = kafka_options(bootstrap, topic, starting_offsets, starting_time, max_offsets_per_trigger)
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def at_positions(stream: DataFrame, starts: DataFrame | None = None,

@@ -167,3 +167,43 @@ def test_topic_stored_as_part_files_streams_like_one_file(spark, smallest, tmp_p
         query.awaitTermination(120)
         counts.append(spark.table(f"layout_{k}").count())
     assert counts[0] == counts[1] > 0
+
+
+def test_a_job_restarted_on_its_own_checkpoint_counts_every_record_once(spark, tmp_path):
+    from taxiwave.streaming.sources import table_stream
+
+    folder = str(tmp_path)
+    sink = result_table(spark, "zone_revenue_hourly", schemas.ZONE_REVENUE, schemas.ZONE_REVENUE_KEY)
+
+    def run() -> dict:
+        run_per_record_job(
+            spark, table_stream(spark, folder, "ride_topic", 1), restarts.decode_timed_rides,
+            restarts.HOURLY_ZONE_REVENUE, sink, f"{folder}/state", f"{folder}/checkpoint",
+            partitions=restarts.topic_partitions(spark, folder, "ride_topic"), settle_at_end=True)
+        return {(r.window_start, r.PULocationID): r.num_trips for r in sink.read().collect()}
+
+    # Every call writes one file, read as one micro-batch; two of them repeat a record.
+    ride_file(spark, folder, [(1, 1, 1), (1, 3599, 3599), (2, 3700, 3700)], 0)
+    ride_file(spark, folder, [(1, 3599, 3599)], 1)
+    ride_file(spark, folder, [(3, 3710, 3710)], 3)
+    assert run() == {(at(0), 1): 2}
+    ride_file(spark, folder, [(2, 3700, 3700)], 2)
+    ride_file(spark, folder, [(2, 7400, 7400)], 4)
+    whole = {(at(0), 1): 2, (at(3600), 2): 1, (at(3600), 3): 1}
+    assert run() == whole
+    assert run() == whole
+
+
+def test_a_late_record_takes_back_the_session_it_reopens(spark, tmp_path):
+    from taxiwave.streaming.per_record import PerRecordWindows
+
+    sink = result_table(spark, "zone_sessions_5m", schemas.ZONE_SESSIONS, schemas.ZONE_SESSIONS_KEY)
+    proc = PerRecordWindows(spark, restarts.ZONE_SESSIONS_5M, str(tmp_path / "state"), sink)
+    batches = [[(1, 0, 0), (2, 306, 306)], [(1, 10, 400)], [(2, 700, 700)]]
+    found = []
+    for k, rows in enumerate(batches):
+        ride_file(spark, f"{tmp_path}/{k}", rows, 10 * k)
+        proc.process(restarts.decode_timed_rides(read_table(spark, f"{tmp_path}/{k}", "ride_topic")), "run", k)
+        proc.settle_all("run")
+        found.append(sorted((r.PULocationID, r.window_start, r.window_end, r.num_trips) for r in sink.read().collect()))
+    assert found == [[(1, at(0), at(300), 1)], [], [(1, at(0), at(310), 2), (2, at(306), at(606), 1)]]

@@ -3,7 +3,10 @@ broker or a database: the rows handed to the sink and the SQL sent."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from taxiwave.sources import jdbc, kafka
+from taxiwave.streaming.sources import kafka_options
 
 
 def test_messages_keep_file_order_inside_each_topic_partition(spark):
@@ -20,6 +23,28 @@ def test_messages_keep_file_order_inside_each_topic_partition(spark):
     assert sum(runs, []) == list(range(200))
 
 
+def test_publishing_again_goes_on_from_the_stored_offsets(spark, tmp_path):
+    messages = spark.range(50).selectExpr("id AS seq", "string(id) AS value")
+    for _ in range(2):
+        assert kafka.publish_to_folder(messages, str(tmp_path / "topic"), "rides", 3) == 50
+    rows = spark.read.parquet(str(tmp_path / "topic")).collect()
+    places = sorted((r.partition, r.offset) for r in rows)
+    assert len(set(places)) == 100
+    for k in range(3):
+        mine = sorted((r.offset, int(bytes(r.value))) for r in rows if r.partition == k)
+        half = len(mine) // 2
+        assert [o for o, _ in mine] == list(range(len(mine)))
+        assert [v for _, v in mine[:half]] == [v for _, v in mine[half:]] == sorted(v for _, v in mine[:half])
+
+
+def test_reading_from_a_time():
+    start = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
+    options = kafka_options("b:9092", "rides", starting_time=start, max_offsets_per_trigger=5)
+    assert options == {"kafka.bootstrap.servers": "b:9092", "subscribe": "rides", "startingTimestamp": "1759276800000",
+                       "startingOffsetsByTimestampStrategy": "latest", "maxOffsetsPerTrigger": "5"}
+    assert kafka_options("b:9092", "rides")["startingOffsets"] == "earliest"
+
+
 def test_publish_options():
     assert kafka.publish_options("b:9092", "rides") == {
         "kafka.bootstrap.servers": "b:9092", "topic": "rides"}
@@ -40,7 +65,7 @@ def test_merge_statement_for_other_databases():
     sql = jdbc.upsert_sql("tips", "stage", ["window_start", "total_tip_amount"],
                           ["window_start"], dialect="ansi")
     assert sql == (
-        'MERGE INTO "tips" t USING "stage" s ON (t."window_start" = s."window_start") '
+        'MERGE INTO "tips" t USING "stage" s ON (t."window_start" IS NOT DISTINCT FROM s."window_start") '
         'WHEN MATCHED THEN UPDATE SET "total_tip_amount" = s."total_tip_amount" '
         'WHEN NOT MATCHED THEN INSERT ("window_start", "total_tip_amount") '
         'VALUES (s."window_start", s."total_tip_amount")')
