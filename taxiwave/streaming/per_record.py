@@ -294,12 +294,11 @@ class PerRecordWindows:
             spec.delay_seconds + spec.allowed_lateness_seconds)
         end = F.col("_w") + F.lit(size_us)
         if spec.emit == "updates" or spec.complete:
-            b = batch.select("_w", *keys).alias("b")
-            o = open_.alias("o")
-            on = (o["_w"] == b["_w"])
+            changed = batch.select(F.col("_w").alias("_changed"), *[F.col(k).alias(f"_changed_{k}") for k in keys])
+            on = F.col("_w") == F.col("_changed")
             for k in keys:
-                on = on & o[k].eqNullSafe(b[k])
-            out = o.join(b, on, "left_semi")
+                on = on & F.col(k).eqNullSafe(F.col(f"_changed_{k}"))
+            out = open_.join(changed, on, "left_semi")
         else:
             out = open_.where(end <= F.lit(closed_at)) if closed_at is not None else open_.limit(0)
         self.sink.merge(self._result(out))
