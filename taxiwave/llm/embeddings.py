@@ -89,12 +89,13 @@ def linked_vectors(spark: SparkSession, vectors: DataFrame, similarity: float =
     Returns one row per row with ``n_links``, the number of other vectors of
     cosine ``similarity`` or more, and ``component_id``, the smallest
     ``vec_id`` reachable by links. Vectors that are null, empty or zero, or
-    hold null or non-finite components, link with nothing; vectors of
-    different lengths do not link with each other. Equal vectors are copies:
+    hold null or non-finite components, and rows without an id, link with
+    nothing; vectors of different lengths do not link with each other. Equal vectors are copies:
     they are compared once and count as one link each.
     """
     staging = Staging(spark, "embeddings")
-    good = vectors.where(usable(F.col("embedding")))
+    linkable = usable(F.col("embedding")) & F.col("vec_id").isNotNull()
+    good = vectors.where(linkable)
     distinct = staging.write(good.groupBy("embedding").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct")
     count = distinct.count()
@@ -177,7 +178,7 @@ def linked_vectors(spark: SparkSession, vectors: DataFrame, similarity: float =
         groups, "id", "left").select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                                      F.coalesce("component_id", "id").alias("component_id"))
     linked = good.select("vec_id", "embedding").join(known, "embedding").select("vec_id", "n_links", "component_id")
-    alone = vectors.where(~usable(F.col("embedding"))).select(
+    alone = vectors.where(~linkable).select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionAll(alone)
 

@@ -116,8 +116,10 @@ def mix(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = (5, 2
     targets = staging.write(source_targets(sized, weights, total_share, most), "targets")
     expected = F.col("target") / F.col("source_size")
     sized = sized.withColumnRenamed("source", "own")
+    # Ids travel as text: pandas would turn a column of numbers with nulls into floats.
     rows = sized.join(targets, F.col("own").eqNullSafe(F.col("source"))).select(
-        "doc_id", "source", "size", "source_size", "target",
+        F.col("doc_id").cast("string"), F.coalesce("doc_id", F.lit(0)).alias("key"),
+        "source", "size", "source_size", "target",
         F.when(F.col("size") > 0, F.floor(expected + 1e-12)).otherwise(0).cast("int").alias("whole"),
         F.when(F.col("size") > 0, expected - F.floor(expected + 1e-12)).otherwise(0.0).alias("chance"))
     columns = rows.columns
@@ -128,18 +130,18 @@ def mix(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = (5, 2
         last = blocks <= 1
 
         def settle(group: pd.DataFrame) -> pd.DataFrame:
-            group = group.sort_values(["size", "doc_id"], ascending=[False, True])
-            seed = abs(int(group["doc_id"].sum())) + len(group)
+            group = group.sort_values(["size", "key"], ascending=[False, True])
+            seed = abs(int(group["key"].sum())) + len(group)
             group["chance"] = balance(group["size"].to_numpy(), group["chance"].to_numpy(), seed, last)
             return group[columns]
 
         # Blocks fill evenly for the largest source; smaller sources use fewer of them.
-        block = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(max(blocks, 1)))
+        block = F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(max(blocks, 1)))
         if turn == 0 and not last:
             share = F.greatest(F.ceil(F.col("rows") / BLOCK), F.lit(1))
             counts = sized.groupBy("own").count().withColumnRenamed("count", "rows")
             rows = rows.join(counts, F.col("own").eqNullSafe(F.col("source")))
-            block = F.pmod(F.xxhash64("doc_id", F.lit(turn)), share)
+            block = F.pmod(F.xxhash64("key", F.lit(turn)), share)
         rows = staging.write(rows.withColumn("block", block).groupBy("source", "block").applyInPandas(settle, schema),
                              f"round-{turn}")
         part = rows if last else rows.where("chance in (0.0, 1.0)")
@@ -148,7 +150,7 @@ def mix(spark: SparkSession, docs: DataFrame, weights: tuple[float, ...] = (5, 2
             break
         rows = rows.where("chance not in (0.0, 1.0)")
         blocks, turn = -(-2 * blocks // BLOCK), turn + 1
-    return decided.select("doc_id", "size", "source_size", "target",
+    return decided.select(F.col("doc_id").cast("long"), "size", "source_size", "target",
                           (F.col("whole") + F.col("chance").cast("int")).alias("copies"))
 
 

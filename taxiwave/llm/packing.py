@@ -110,8 +110,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFra
                         out.append((doc_id, k, i // 4, len(piece) // 4, zlib.crc32(piece)))
                 yield pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    # Ids travel as text: pandas would turn a column of numbers with nulls into floats.
+    return docs.select(F.col("doc_id").cast("string"), F.col("text").cast("binary").alias("text")).mapInPandas(
+        cut, "doc_id string, piece int, start long, length long, ids_crc32 long").withColumn(
+        "doc_id", F.col("doc_id").cast("long"))
 
 
 def knapsack(price: np.ndarray, capacity: int) -> np.ndarray:

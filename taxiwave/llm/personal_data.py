@@ -208,7 +208,7 @@ def find_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``docs`` with ``strict`` and ``added``: arrays of ``(kind, start, end)``.
 
     Positions are code points, the end exclusive. A null or empty text has no
-    spans. Whole texts are searched, and other columns are kept.
+    spans. Whole texts are searched, and columns of other names are kept.
     """
 
     @F.pandas_udf("struct<strict: array<struct<kind: string, start: int, end: int>>, "
@@ -222,7 +222,7 @@ def find_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
                                 for k, v in (("strict", strict), ("added", added))})
 
     return docs.withColumn("spans_found", search("text")).select(
-        *docs.columns, F.col("spans_found.strict").alias("strict"), F.col("spans_found.added").alias("added"))
+        *[c for c in docs.columns if c not in ("strict", "added")], F.col("spans_found.strict").alias("strict"), F.col("spans_found.added").alias("added"))
 
 
 def redact(docs: DataFrame, model: SpanModel) -> DataFrame:

@@ -139,9 +139,10 @@ def apply_rules(docs: DataFrame, rules: dict[str, Callable] = RULES, sample: int
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                                               "n_repeat_words", "kept"])
 
-    return docs.select("doc_id", "text").mapInPandas(
-        judge, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-               "n_repeat_words long, kept boolean")
+    # Ids travel as text: pandas would turn a column of numbers with nulls into floats.
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        judge, "doc_id string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+               "n_repeat_words long, kept boolean").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,7 +143,7 @@ def compare_edges(edges: pd.DataFrame, length: int) -> pd.DataFrame:
 def repeated_starts(spark: SparkSession, docs: DataFrame, length: int) -> DataFrame:
     """``(doc, first, last)``: starts of all strings of ``length`` bytes that also start elsewhere.
 
-    ``docs`` holds distinct ``doc`` numbers and ``data`` as bytes.
+    ``docs`` holds texts as bytes in ``data``; rows with one ``doc`` number are copies.
     """
     staging = Staging(spark, "repeated-text")
 
@@ -210,14 +210,17 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 400) -> D
     """
     if length < REACH + GRAM:
         raise ValueError(f"length must be at least {REACH + GRAM}")
-    numbered = docs.select(F.col("doc_id").alias("doc"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"))
-    starts = repeated_starts(spark, numbered, length).groupBy("doc").agg(
+    # Ids may be null or shared by different texts, so places are told by id and text.
+    numbered = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"),
+                           F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("data"))
+    starts = repeated_starts(spark, numbered.select("doc", "data"), length).groupBy("doc").agg(
         F.sort_array(F.collect_list(F.struct("first", "last"))).alias("starts"))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    @F.pandas_udf("n_removed long, n_spans long, kept binary")
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, places in batches:
             rows = []
-            for doc, data, found in zip(batch["doc"], batch["data"], batch["starts"]):
+            for data, found in zip(texts, places):
                 kept, end, spans = [], 0, 0
                 for start, last in ((s["first"], s["last"]) for s in (found if found is not None else ())):
                     if start > end or not spans:
@@ -225,11 +228,11 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 400) -> D
                         spans += 1
                     end = max(end, last + length)
                 left = b"".join(kept) + data[end:]
-                rows.append((doc, len(data), len(data) - len(left), spans, left))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                rows.append((len(data) - len(left), spans, left))
+            yield pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
 
-    return numbered.join(starts, "doc", "left").mapInPandas(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return numbered.join(starts, "doc", "left").withColumn("cut", cut("data", "starts")).select(
+        "doc_id", F.length("data").cast("long").alias("n_bytes"), "cut.*")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,16 +192,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 3
     Documents whose fingerprints differ in at most ``max_bits`` bits are
     linked, and ``component_id`` is the smallest ``doc_id`` reachable by
     links. Texts that are null, empty or without words have fingerprint 0 and
-    are linked like any other. Other columns of ``docs`` are not read.
+    are linked like any other. Rows that share an id count as one document;
+    a row without an id links nothing, and its group is that of equal
+    fingerprints, null if there is none. Other columns are not read.
     ``fingerprint`` is a signed 64-bit integer.
     """
     staging = Staging(spark, "simhash")
     marked = staging.write(fingerprints(docs, shingle_words), "fingerprints")
-    prints = staging.write(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct")
+    prints = staging.write(marked.where("doc_id is not null").groupBy("fingerprint").agg(
+        F.min("doc_id").alias("id")), "distinct")
     groups = connected_components(spark, fingerprint_links(spark, prints, max_bits))
     named = prints.join(groups, "id", "left").select(
         "fingerprint", F.coalesce("component_id", "id").alias("component_id"))
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return marked.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def document_fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:

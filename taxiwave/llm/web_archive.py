@@ -63,17 +63,17 @@ def url_key(url: str | None) -> str:
     return " ".join(f"{','.join(reversed(host.split('.')))}){parts.path or '/'}{query}".lower().split())
 
 
-def record_bytes(page_id: int, url: str | None, payload: bytes, digest: str, original: int | None) -> bytes:
+def record_bytes(page_id: str, url: str | None, payload: bytes, digest: str, original: str | None) -> bytes:
     """One compressed record; with an ``original`` page it refers to that one's payload."""
     revisit = original is not None
     head = [b"WARC/1.1", b"WARC-Type: " + (b"revisit" if revisit else b"response"),
-            b"WARC-Record-ID: <urn:page:%d>" % page_id,
+            b"WARC-Record-ID: <urn:page:%s>" % page_id.encode(),
             b"WARC-Payload-Digest: sha1:" + base64.b32encode(bytes.fromhex(digest)),
             b"Content-Type: application/http; msgtype=response"]
     if url is not None:
         head.append(b"WARC-Target-URI: " + b" ".join(url.encode(errors="replace").splitlines()))
     if revisit:
-        head += [b"WARC-Refers-To: <urn:page:%d>" % original,
+        head += [b"WARC-Refers-To: <urn:page:%s>" % original.encode(),
                  b"WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + (b"" if revisit else payload)
     head.append(b"Content-Length: %d" % len(block))
@@ -85,7 +85,11 @@ def parse_record(data: bytes) -> tuple:
     """The columns of :data:`RECORD` from one compressed record; a revisit has no payload."""
     head, _, rest = zlib.decompress(data, 31).partition(b"\r\n\r\n")
     fields = dict(line.split(b": ", 1) for line in head.split(b"\r\n")[1:])
-    number = lambda name: int(fields[name].rpartition(b":")[2].rstrip(b">")) if name in fields else None
+
+    def number(name: bytes) -> int | None:
+        digits = fields.get(name, b"").rpartition(b":")[2].rstrip(b">")
+        return int(digits) if digits else None
+
     kind = fields[b"WARC-Type"].decode()
     payload = rest[:int(fields[b"Content-Length"])].partition(b"\r\n\r\n")[2]
     stated = base64.b32decode(fields[b"WARC-Payload-Digest"].rpartition(b":")[2]).hex()
@@ -98,8 +102,9 @@ def parse_record(data: bytes) -> tuple:
 
 
 def records_frame(rows: list[tuple]) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=["page_id", "url", "record_type", "refers_to", "payload", "payload_digest"])
-    return out.astype({"refers_to": "Int64"})
+    out = pd.DataFrame(rows, columns=["page_id", "url", "record_type", "refers_to", "payload", "payload_digest"],
+                       dtype=object)
+    return out.astype({"page_id": "Int64", "refers_to": "Int64"})
 
 
 @dataclass
@@ -176,7 +181,8 @@ def read_block(fs: FileSystem, root: str, block) -> list[tuple]:
 
 def entries_frame(lines: list[tuple]) -> pd.DataFrame:
     out = pd.DataFrame(lines, columns=["key", "page_id", "file", "offset", "length"])
-    return out.astype({"page_id": "int64", "offset": "int64", "length": "int64"})
+    out["page_id"] = pd.array([int(i) if i else None for i in out["page_id"].tolist()], dtype="Int64")
+    return out.astype({"offset": "int64", "length": "int64"})
 
 
 def with_originals(pages: DataFrame) -> DataFrame:
@@ -197,7 +203,7 @@ def write_archive(spark: SparkSession, pages: DataFrame) -> Archive:
     """Write ``pages(page_id, url, html)`` as archives and index them.
 
     A null page is an empty payload, and a null URL has the key of an empty
-    one. Page ids should be distinct: repeated rows become records of their own.
+    one. Rows with a repeated id, or without one, become records of their own.
     """
     staging = Staging(spark, "web-archive")
     folder = staging.path("files")
@@ -214,11 +220,11 @@ def write_archive(spark: SparkSession, pages: DataFrame) -> Archive:
                         file.close()
                     name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
                     file = fs.open_output_stream(f"{root}/{name}", compression=None)
-                data = record_bytes(page_id, url, payload, digest, None if pd.isna(original) else int(original))
+                data = record_bytes(page_id, url, payload, digest, original)
                 file.write(data)
                 rows.append((url_key(url), page_id, name, offset, len(data)))
                 offset += len(data)
-            yield pd.DataFrame(rows, columns=["key", "page_id", "file", "offset", "length"])
+            yield entries_frame(rows)
         if file:
             file.close()
 
@@ -239,9 +245,12 @@ def write_archive(spark: SparkSession, pages: DataFrame) -> Archive:
         if file:
             file.close()
 
-    rows = with_originals(pages).select("page_id", "url", "payload", "digest", "original")
+    # Ids travel as text: pandas would turn a column of numbers with nulls into floats.
+    text = F.coalesce(F.col("page_id").cast("string"), F.lit("")).alias("page_id")
+    rows = with_originals(pages).select(text, "url", "payload", "digest", F.col("original").cast("string"))
     written = staging.write(rows.mapInPandas(write, CAPTURE), "captures")
-    order = written.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
+    order = written.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id").select(
+        "key", text, "file", "offset", "length")
     return Archive(folder, staging.write(order.mapInPandas(
         index, "first_key string, last_key string, file string, offset long, length long"), "directory"))
 

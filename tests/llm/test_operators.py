@@ -206,3 +206,25 @@ def test_repeated_strings_equal_brute_force(spark, monkeypatch, edges):
     for d, t in enumerate(data):
         assert bytes(found[d].kept) == np.frombuffer(t, dtype=np.uint8)[~gone[d]].tobytes()
         assert found[d].n_spans == np.count_nonzero(np.diff(np.r_[False, gone[d]].astype(int)) == 1)
+
+
+def test_ids_may_be_null_repeated_or_large(spark):
+    ids = [None, None, 7, 7, 2**60 + 1, 2**60 + 3, 8]
+    texts = [prose(1, 120), prose(2, 120), prose(1, 120), prose(3, 90), prose(3, 90) + " end", None, prose(4, 60)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in zip(ids, texts)], "doc_id long, text string, source string")
+    pages = docs.select(F.col("doc_id").alias("page_id"), F.lit("http://a.org").alias("url"), F.col("text").alias("html"))
+    vectors = spark.createDataFrame([(i, [1.0, float(k)]) for k, i in enumerate(ids)], "vec_id long, embedding array<float>")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    repeats = repeated_text.remove_repeats(spark, docs)
+    results = {
+        "simhash": simhash.near_duplicates(spark, docs), "embeddings": embeddings.linked_vectors(spark, vectors),
+        "personal data": personal_data.find_spans(docs, personal_data.fit(spark, docs)),
+        "rules": quality_rules.apply_rules(docs), "packing": packing.pack(spark, docs, path, 4096),
+        "archive": web_archive.write_archive(spark, pages).records().select("page_id"),
+        "mixing": mixing.mix(spark, docs), "repeats": repeats,
+    }
+    rank = lambda i: (i is not None, i)
+    found = {name: sorted((r[0] for r in df.collect()), key=rank) for name, df in results.items()}
+    assert found == {name: sorted(ids, key=rank) for name in results}
+    removed = {(r.n_bytes, r.n_removed) for r in repeats.collect() if r.doc_id is None}
+    assert removed == {(len(texts[0]), len(texts[0])), (len(texts[1]), 0)}
