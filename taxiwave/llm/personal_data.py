@@ -7,9 +7,10 @@ dot com", a phone number without its country code); they overlap and are
 often wrong. Boosted trees judge each proposal by its format and its context,
 and one calibrated threshold per kind selects what is added.
 
-The trees learn from the corpus itself: strict spans, also rewritten in the
-looser notations, are positive examples; proposals that fit no kind are
-negative ones.
+The trees learn from the corpus itself: strict spans rewritten in the looser
+notations are positive examples; proposals whose format fits no kind are
+negative ones. A proposal that may well be personal data is neither, so the
+threshold does not depend on how much loosely written data a corpus holds.
 """
 
 from __future__ import annotations
@@ -45,6 +46,11 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORDED_ADDRESS = re.compile(r"[\w.%+-]{1,64} ?(?:\(at\)|\[at\]|<at>| at ) ?[\w-]{1,63}"
                             r"(?: ?(?:\(dot\)|\[dot\]|<dot>| dot |\.) ?[\w-]{1,63}){1,4}", re.I)
 DIGIT_RUN = re.compile(r"(?<![A-Za-z0-9])[(+]?[0-9](?:[\x20().,/\-]{0,2}[0-9]){7,24}(?![A-Za-z0-9])")
+#: Numbers that are something else: dates, year ranges, amounts with thousands separators, decimal fractions.
+OTHER_NUMBER = re.compile(r"(?:19|20)[0-9]{2}([-/. ]?)[01][0-9]\1[0-3][0-9](?![0-9]).*"
+                          r"|[0-3]?[0-9]([-/.])[0-3]?[0-9]\2(?:19|20)[0-9]{2}(?![0-9]).*"
+                          r"|(?:19|20)[0-9]{2} ?[-/,] ?(?:19|20)[0-9]{2}"
+                          r"|[0-9]{1,3}(?:,[0-9]{3}){2,}(?:\.[0-9]+)?|[0-9]+\.[0-9]+", re.S)
 CUES = re.compile(r"mail|contact|address|write|phone|tel\b|call|mobile|fax|card|visa|credit|payment|host|server|\bip\b", re.I)
 FEATURES = ("length", "digits", "groups", "longest_group", "dots", "dashes", "spaces", "brackets", "plus", "commas",
             "luhn", "octets", "worded", "dot_words", "letter_before", "letter_after", "cue_before")
@@ -95,6 +101,19 @@ def proposals(text: str, taken: list[Span]) -> list[tuple[int, int]]:
     return [(s, e) for s, e in found if all(e <= a or b <= s for _, a, b in taken)]
 
 
+def may_be_personal(span: str) -> bool:
+    """Whether the format of a proposal fits some kind: its numbers of digits, check digit, octets or host name."""
+    at = re.search(r"[(\[< ]at[)\]> ]", span, re.I)
+    if at:
+        return bool(re.search(r"\bdot\b|\w\.\w", span[at.end():], re.I))
+    digits, groups = re.sub(r"[^0-9]", "", span), re.findall(r"[0-9]+", span)
+    if len(groups) == 4 and all(len(g) <= 3 and int(g) <= 255 for g in groups):
+        return True
+    if 13 <= len(digits) <= 19 and luhn(digits):
+        return True
+    return 8 <= len(digits) <= 15 and not OTHER_NUMBER.fullmatch(span)
+
+
 def describe(text: str, start: int, end: int) -> list[float]:
     """Format and context of a span, as the numbers named in :data:`FEATURES`."""
     span, before = text[start:end], text[max(0, start - 30):start]
@@ -134,7 +153,8 @@ def examples(text: str) -> Iterator[tuple[str | None, list[float]]]:
             if s <= first + 1 and e >= first + len(value) - 1:
                 yield kind, describe(around, s, e)
     for start, end in proposals(text, strict):
-        yield None, describe(text, start, end)
+        if not may_be_personal(text[start:end]):
+            yield None, describe(text, start, end)
 
 
 class SpanModel:

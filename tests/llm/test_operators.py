@@ -103,6 +103,17 @@ def test_redaction_learns_looser_notations(spark):
     assert "@" not in clean[5] and "[EMAIL] tel [PHONE] at [IP]" in clean[5]
 
 
+def test_redaction_of_mostly_loose_notations(spark):
+    # Invented addresses and numbers, for this test only.
+    strict = [f"{prose(i, 9)} u{i}.w@mail{i % 9}.example.com tel +1 (212) 555-{i:04d} {prose(i, 9)}" for i in range(100)]
+    loose = [f"{prose(i, 9)} tel (212) 555-{i:04d} or u{i} (at) mail (dot) example (dot) com" for i in range(300)]
+    other = [f"{prose(i, 9)} on 2021-03-{i % 28 + 1:02d} he looked at me. Then {1000 + i}" for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(strict + loose + other)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs, personal_data.fit(spark, docs)).collect()}
+    assert all(clean[100 + i] == f"{prose(i, 9)} tel [PHONE] or [EMAIL]" for i in range(300))
+    assert all(clean[400 + i] == text for i, text in enumerate(other))
+
+
 def test_quality_rules(spark, docs, texts):
     found = {r.doc_id: r for r in quality_rules.apply_rules(docs).collect()}
     assert found[0].kept and not found[9].kept and not found[3].kept
