@@ -11,10 +11,13 @@ The trees learn from the corpus itself: strict spans rewritten in the looser
 notations are positive examples; proposals whose format fits no kind are
 negative ones. A proposal that may well be personal data is neither, so the
 threshold does not depend on how much loosely written data a corpus holds.
+Invented examples of every kind are added, so a kind that is rare or missing
+in a corpus is still known in all its notations.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -30,8 +33,10 @@ from .staging import Staging
 from .trees import Tree, read_tree
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents that the trees learn from, at most; about as many are drawn at random.
-TRAINING_DOCUMENTS = 20_000
+#: Documents drawn at random for the trees to learn from, and those drawn for each kind among the documents that show it.
+TRAINING_DOCUMENTS, KIND_DOCUMENTS = 20_000, 2_000
+#: Texts with invented examples of every kind.
+INVENTED_TEXTS = 400
 #: Boosting rounds and depth of a tree.
 ROUNDS, DEPTH = 10, 3
 #: Share of added spans that must be right, as measured on the training examples.
@@ -42,6 +47,9 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+#: What every document with a strict span of a kind contains, as patterns for Spark.
+SIGNS = {"email": r"[A-Za-z0-9._%+-]@[A-Za-z0-9-]+\.[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]",
+         "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": r"\+[0-9](?:[\x20().-]*[0-9]){8}"}
 #: Looser notations: an address with "at" and "dot" in words, and any long run of digits.
 WORDED_ADDRESS = re.compile(r"[\w.%+-]{1,64} ?(?:\(at\)|\[at\]|<at>| at ) ?[\w-]{1,63}"
                             r"(?: ?(?:\(dot\)|\[dot\]|<dot>| dot |\.) ?[\w-]{1,63}){1,4}", re.I)
@@ -101,11 +109,17 @@ def proposals(text: str, taken: list[Span]) -> list[tuple[int, int]]:
     return [(s, e) for s, e in found if all(e <= a or b <= s for _, a, b in taken)]
 
 
-def may_be_personal(span: str) -> bool:
-    """Whether the format of a proposal fits some kind: its numbers of digits, check digit, octets or host name."""
+def may_be_personal(text: str, start: int, end: int) -> bool:
+    """Whether a proposal fits some kind by its number of digits, check digit, octets or host name.
+
+    A plain number or a list with commas fits only after a word that hints at personal data.
+    """
+    span = text[start:end]
     at = re.search(r"[(\[< ]at[)\]> ]", span, re.I)
     if at:
         return bool(re.search(r"\bdot\b|\w\.\w", span[at.end():], re.I))
+    if re.fullmatch(r"[0-9]+(?:, ?[0-9]+)*", span) and not CUES.search(text[max(0, start - 30):start]):
+        return False
     digits, groups = re.sub(r"[^0-9]", "", span), re.findall(r"[0-9]+", span)
     if len(groups) == 4 and all(len(g) <= 3 and int(g) <= 255 for g in groups):
         return True
@@ -130,13 +144,14 @@ def describe(text: str, start: int, end: int) -> list[float]:
 def looser(kind: str, value: str, turn: int) -> str:
     """A strict span rewritten in another common notation."""
     if kind == "email":
-        at, dot = ((" (at) ", " (dot) "), ("[at]", "[dot]"), (" at ", " dot "))[turn % 3]
+        at, dot = ((" (at) ", " (dot) "), ("[at]", "[dot]"), (" at ", " dot "), ("(at)", "."))[turn % 4]
         name, _, host = value.partition("@")
         return name + at + host.replace(".", dot)
     digits = re.sub(r"[^0-9]", "", value)
     if kind == "phone":
         d = digits[-10:]
-        return (f"({d[:3]}) {d[3:6]}-{d[6:]}", f"{d[:3]}-{d[3:6]}-{d[6:]}", f"{d[:3]}.{d[3:6]}.{d[6:]}")[turn % 3]
+        return (f"({d[:3]}) {d[3:6]}-{d[6:]}", f"{d[:3]}-{d[3:6]}-{d[6:]}", f"{d[:3]}.{d[3:6]}.{d[6:]}",
+                f"{d[:3]} {d[3:6]} {d[6:]}", f"{digits[:-10] or 0}-{d[:3]}-{d[3:6]}-{d[6:]}", d)[turn % 6]
     if kind == "card":
         return (".", "  ", "/")[turn % 3].join(re.findall(r".{1,4}", digits))
     return (" . ", "-", ", ")[turn % 3].join(value.split("."))
@@ -150,13 +165,30 @@ def examples(text: str) -> Iterator[tuple[str | None, list[float]]]:
         around = text[max(0, start - 30):start] + value + text[end:end + 30]
         first = min(30, start)
         for s, e in proposals(around[:first + len(value)], []):
-            if s <= first + 1 and e >= first + len(value) - 1:
+            if s <= first + 1 and e >= first + len(value) - 1 and may_be_personal(around, s, e):
                 yield kind, describe(around, s, e)
     for start, end in proposals(text, strict):
-        if not may_be_personal(text[start:end]):
+        if not may_be_personal(text, start, end):
             yield None, describe(text, start, end)
 
 
+def invented_texts() -> Iterator[str]:
+    """Short texts, each with an invented span of some kind or another number, after a hint or none."""
+    rng = random.Random(1)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9)))
+    for _ in range(INVENTED_TEXTS):
+        card, day = "4" + digits(14), f"20{digits(2)}-0{rng.randint(1, 9)}-{rng.randint(10, 28)}"
+        for span in (f"{word()}.{word()}@{word()}.com", f"{word()}@{word()}.{word()}.org",
+                     ".".join(str(rng.randint(0, 255)) for _ in range(4)), f"10.{rng.randint(0, 9)}.0.{rng.randint(1, 99)}",
+                     next(card + c for c in "0123456789" if luhn(card + c)),
+                     f"+{rng.randint(1, 99)} {rng.randint(2, 9)}{digits(9)}",
+                     day, f"{day} {digits(2)}", f"19{digits(2)}-20{digits(2)}", f"{rng.randint(1, 999)},{digits(3)},{digits(3)}",
+                     f"{digits(2)}.{digits(8)}", digits(rng.randint(8, 12)), digits(22),
+                     ", ".join(str(rng.randint(1, 99)) for _ in range(rng.randint(4, 9))), f"{word()} at {word()}. {word()}"):
+            yield f"{word()} {rng.choice(('phone', 'write to', 'card', 'server', 'and', 'on', 'with', word()))} {span} {word()}"
+
+
 class SpanModel:
     """One boosted ensemble per kind with the threshold that selects its spans."""
 
@@ -188,26 +220,30 @@ class SpanModel:
         return chosen
 
 
-def fit(spark: SparkSession, docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> SpanModel:
-    """Boosted trees fitted on about ``training_documents`` random documents.
+def training_sample(docs: DataFrame, training_documents: int) -> DataFrame:
+    """Texts of random documents, and of more documents for each kind that few of those would show."""
+    shown = [F.col("text").rlike(SIGNS[kind]) for kind in KINDS]
+    total, *counts = docs.agg(F.count("*"), *[F.count_if(sign) for sign in shown]).first()
+    draw, wanted = F.col("draw"), F.col("draw") < training_documents / max(total, 1)
+    for sign, count in zip(shown, counts):
+        wanted = wanted | ((draw < KIND_DOCUMENTS / max(count, 1)) & sign)
+    return docs.select("text", F.rand(3).alias("draw")).where(wanted).select("text")
 
-    A kind without examples in the corpus gets no trees and adds no spans.
-    """
+
+def fit(spark: SparkSession, docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS) -> SpanModel:
+    """Boosted trees for every kind, fitted on a bounded sample of ``docs`` and on invented examples."""
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(kind, [float(x) for x in features]) for t in batch["text"] for kind, features in examples(t or "")]
             yield pd.DataFrame(rows, columns=["kind", "features"])
 
-    sample = docs.select("text").sample(min(1.0, training_documents / max(docs.count(), 1)), seed=3)
+    texts = training_sample(docs, training_documents).coalesce(4).unionAll(
+        spark.createDataFrame([(t,) for t in invented_texts()], "text string").coalesce(1))
     rows = Staging(spark, "personal-data").write(
-        sample.mapInPandas(collect, "kind string, features array<double>").coalesce(4), "examples")
-    counts = {r["kind"]: r["count"] for r in rows.groupBy("kind").count().collect()}
+        texts.mapInPandas(collect, "kind string, features array<double>"), "examples")
     model = SpanModel()
     for kind in KINDS:
-        others = sum(counts.values()) - counts.get(kind, 0)
-        if counts.get(kind, 0) < 20 or others < 20:
-            continue
         label = F.coalesce((F.col("kind") == kind).cast("double"), F.lit(0.0)).alias("label")
         data = rows.select(label, array_to_vector("features").alias("vector"), "features").coalesce(1).cache()
         boosted = GBTClassifier(featuresCol="vector", maxIter=ROUNDS, maxDepth=DEPTH, stepSize=0.3, seed=1).fit(data)

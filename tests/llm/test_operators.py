@@ -114,6 +114,19 @@ def test_redaction_of_mostly_loose_notations(spark):
     assert all(clean[400 + i] == text for i, text in enumerate(other))
 
 
+def test_rare_kinds_are_redacted_too(spark):
+    # Invented addresses and numbers, for this test only; the card number is a well-known test number.
+    texts = ["call (212) 555-0142 now", "call 212.555.0199 now", "write to joe.k (at) mail (dot) example (dot) org",
+             "paid with 4111.1111.1111.1111 today", "made on 2021-03-04 for 1,234,567,890 in all"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in personal_data.redact(docs, personal_data.fit(spark, docs)).orderBy("doc_id").collect()]
+    assert clean == ["call [PHONE] now", "call [PHONE] now", "write to [EMAIL]", "paid with [CARD] today", texts[4]]
+    shown = ["a@b.org", "10.0.0.1", "4111 1111 1111 1111", "+1 (212) 555-0142"]
+    many = spark.range(5_000).selectExpr("string(id) AS text").unionAll(spark.createDataFrame([(t,) for t in shown], "text string"))
+    drawn = [r.text for r in personal_data.training_sample(many, 100).collect()]
+    assert set(shown) <= set(drawn) and len(drawn) < 300
+
+
 def test_quality_rules(spark, docs, texts):
     found = {r.doc_id: r for r in quality_rules.apply_rules(docs).collect()}
     assert found[0].kept and not found[9].kept and not found[3].kept
