@@ -1,7 +1,7 @@
 """Personal data in texts: strict patterns widened by gradient-boosted trees.
 
 Strict patterns find e-mail addresses, IP addresses, card numbers and phone
-numbers in their standard notation, and those spans are always kept. Two
+numbers in their standard notation, and those spans are always kept. Three
 high-recall generators also propose spans in looser notations ("name at host
 dot com", a phone number without its country code); they overlap and are
 often wrong. Boosted trees judge each proposal by its format and its context,
@@ -50,10 +50,13 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: What every document with a strict span of a kind contains, as patterns for Spark.
 SIGNS = {"email": r"[A-Za-z0-9._%+-]@[A-Za-z0-9-]+\.[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]",
          "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": r"\+[0-9](?:[\x20().-]*[0-9]){8}"}
-#: Looser notations: an address with "at" and "dot" in words, and any long run of digits.
+#: Looser notations: an address with "at" and "dot" in words, any long run of digits,
+#: and four short numbers with the same mark between them, also in brackets or blanks.
 WORDED_ADDRESS = re.compile(r"[\w.%+-]{1,64} ?(?:\(at\)|\[at\]|<at>| at ) ?[\w-]{1,63}"
                             r"(?: ?(?:\(dot\)|\[dot\]|<dot>| dot |\.) ?[\w-]{1,63}){1,4}", re.I)
 DIGIT_RUN = re.compile(r"(?<![A-Za-z0-9])[(+]?[0-9](?:[\x20().,/\-]{0,2}[0-9]){7,24}(?![A-Za-z0-9])")
+FOUR_NUMBERS = re.compile(r"[0-9](?<![A-Za-z0-9][0-9])[0-9]{0,2}[\x20\[(]?([.,/_-])[\x20\])]?[0-9]{1,3}"
+                          r"(?:[\x20\[(]?\1[\x20\])]?[0-9]{1,3}){2}(?![A-Za-z0-9])")
 #: Numbers that are something else: dates, year ranges, amounts with thousands separators, decimal fractions.
 OTHER_NUMBER = re.compile(r"(?:19|20)[0-9]{2}([-/. ]?)[01][0-9]\1[0-3][0-9](?![0-9]).*"
                           r"|[0-3]?[0-9]([-/.])[0-3]?[0-9]\2(?:19|20)[0-9]{2}(?![0-9]).*"
@@ -103,7 +106,7 @@ def strict_spans(text: str) -> list[Span]:
 
 def proposals(text: str, taken: list[Span]) -> list[tuple[int, int]]:
     """Spans in looser notations that do not touch a strict span."""
-    found = [m.span() for m in DIGIT_RUN.finditer(text)]
+    found = list({m.span(): None for pattern in (DIGIT_RUN, FOUR_NUMBERS) for m in pattern.finditer(text)})
     if re.search(r"[(\[< ]at[)\]> ]", text, re.I) and re.search(r"\w ?[(\[<]?(?:dot|\.)[)\]>]? ?\w", text, re.I):
         found += [m.span() for m in WORDED_ADDRESS.finditer(text)]
     return [(s, e) for s, e in found if all(e <= a or b <= s for _, a, b in taken)]
@@ -135,7 +138,7 @@ def describe(text: str, start: int, end: int) -> list[float]:
     worded = re.search(r"[(\[<]at[)\]>]", span, re.I)
     octets = len(groups) == 4 and all(len(g) <= 3 and int(g) <= 255 for g in groups)
     return [len(span), len(digits), len(groups), max(map(len, groups), default=0), span.count("."), span.count("-"),
-            span.count(" "), span.count("("), span.startswith("+"), span.count(",") + span.count("/"),
+            span.count(" "), span.count("(") + span.count("["), span.startswith("+"), span.count(",") + span.count("/"),
             len(digits) > 1 and luhn(digits), octets, 2.0 if worded else float(" at " in span.lower()),
             len(re.findall(r"\bdot\b", span, re.I)), text[start - 1:start].isalnum(), text[end:end + 1].isalnum(),
             bool(CUES.search(before))]
@@ -154,7 +157,7 @@ def looser(kind: str, value: str, turn: int) -> str:
                 f"{d[:3]} {d[3:6]} {d[6:]}", f"{digits[:-10] or 0}-{d[:3]}-{d[3:6]}-{d[6:]}", d)[turn % 6]
     if kind == "card":
         return (".", "  ", "/")[turn % 3].join(re.findall(r".{1,4}", digits))
-    return (" . ", "-", ", ")[turn % 3].join(value.split("."))
+    return (" . ", "-", ", ", "[.]")[turn % 4].join(value.split("."))
 
 
 def examples(text: str) -> Iterator[tuple[str | None, list[float]]]:

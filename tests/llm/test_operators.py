@@ -127,6 +127,15 @@ def test_rare_kinds_are_redacted_too(spark):
     assert set(shown) <= set(drawn) and len(drawn) < 300
 
 
+def test_addresses_with_other_marks(spark):
+    # Invented addresses, for this test only.
+    spans = ["10-0-0-1", "192[.]168[.]10[.]71", "192 . 168 . 10 . 71", "10[.]0[.]0[.]1", "192.168.10[.]71", "10, 0, 0, 1"]
+    texts = [f"the server {span} is down" for span in spans] + ["we won 12, 15, 18, 21 and 30 of them", "see 300.1.1.1 there"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in personal_data.redact(docs, personal_data.fit(spark, docs)).orderBy("doc_id").collect()]
+    assert clean == ["the server [IP] is down"] * len(spans) + texts[len(spans):]
+
+
 def test_quality_rules(spark, docs, texts):
     found = {r.doc_id: r for r in quality_rules.apply_rules(docs).collect()}
     assert found[0].kept and not found[9].kept and not found[3].kept
