@@ -241,7 +241,7 @@ def fit(spark: SparkSession, docs: DataFrame, training_documents: int = TRAINING
             rows = [(kind, [float(x) for x in features]) for t in batch["text"] for kind, features in examples(t or "")]
             yield pd.DataFrame(rows, columns=["kind", "features"])
 
-    texts = training_sample(docs, training_documents).coalesce(4).unionAll(
+    texts = training_sample(docs, training_documents).unionAll(
         spark.createDataFrame([(t,) for t in invented_texts()], "text string").coalesce(1))
     rows = Staging(spark, "personal-data").write(
         texts.mapInPandas(collect, "kind string, features array<double>"), "examples")

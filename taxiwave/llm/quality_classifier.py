@@ -91,7 +91,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, training_rows:
     chosen = chosen.orderBy(F.xxhash64("labelled"), "label").limit(training_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
     rows = rows.select("label", statistics(F.col("text").cast("binary")).alias("stats"))
-    rows = Staging(spark, "quality").write(rows.coalesce(8), "training")
+    rows = Staging(spark, "quality").write(rows, "training")
     classes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(classes) < 2:
         return RuleEnsemble({0.0: -20.0, 1.0: 20.0}.get(next(iter(classes), None), 0.0), [])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from taxiwave.llm import (embeddings, licenses, links, mixing, packing, personal_data, quality_classifier,
                           quality_rules, repeated_text, simhash, web_archive)
+from taxiwave.llm.staging import Staging
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ner", "tu") for b in ("ra", "sen", "vo", "dil", "pex")]
 
@@ -159,6 +160,22 @@ def test_quality_classifier_on_held_out_rows(spark):
     assert quality_classifier.fit(spark, docs, labels.limit(0).withColumnRenamed("quality", "label")).rules == []
 
 
+def test_training_texts_are_read_in_all_partitions(spark, monkeypatch):
+    class Written(Exception):
+        pass
+
+    def write(self, df, name):
+        raise Written(df.rdd.getNumPartitions())
+
+    monkeypatch.setattr(Staging, "write", write)
+    docs = spark.range(0, 100, 1, 12).selectExpr("id AS doc_id", "string(id) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS label")
+    for fit in (lambda: personal_data.fit(spark, docs), lambda: quality_classifier.fit(spark, docs, labels)):
+        with pytest.raises(Written) as written:
+            fit()
+        assert written.value.args[0] >= 12
+
+
 def test_packing_holds_every_token_once(spark, docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
