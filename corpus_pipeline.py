@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxiwave.llm import mixing, packing, personal_data, quality_classifier, simhash
@@ -45,11 +45,18 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix takes, each as often as it is taken.
 
-    The list of documents taken grows with the corpus, so it is never broadcast.
+    Rows with a null or repeated id are decided one by one. The list of
+    documents taken grows with the corpus, so it is never broadcast.
     """
-    taken = mixing.mix(spark, docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(taken.hint("merge"), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*docs.columns)
+    # Rows with one key are copies of each other, and each takes one of their decisions.
+    key = F.xxhash64("doc_id", "source", F.col("source").isNull(), "text")
+    decided = mixing.mix(spark, docs.select(key.alias("doc_id"), "source", "text"))
+    taken = decided.groupBy(F.col("doc_id").alias("_key")).agg(F.collect_list("copies").alias("_copies")).where(
+        F.exists("_copies", lambda n: n > 0))
+    turn = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    repeated = docs.withColumn("_key", key).withColumn("_turn", turn).join(taken.hint("merge"), "_key").select(
+        *docs.columns, F.element_at("_copies", F.col("_turn")).alias("_taken"))
+    return repeated.where("_taken > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_taken"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from taxiwave.llm import (embeddings, licenses, links, mixing, packing, personal_data, quality_classifier,
                           quality_rules, repeated_text, simhash, web_archive)
 from taxiwave.llm.staging import Staging
@@ -212,6 +213,17 @@ def test_mix_meets_its_targets(spark):
     assert again["copies"].tolist() == found.sort_values("doc_id")["copies"].tolist()
 
 
+def test_source_mix_takes_every_row_by_itself(spark):
+    rows = [(None if i % 3 == 0 else 7 if i % 3 == 1 else i, None if i % 2 else "a", prose(i, 40)) for i in range(60)]
+    docs = spark.createDataFrame(rows + rows[:1] + [(None, "a", None)], "doc_id long, source string, text string")
+    copies = {(r.doc_id, r.source, r.text): r["count"] for r in corpus_pipeline.mix_sources(
+        spark, docs, "").groupBy(*docs.columns).count().collect()}
+    decided = mixing.mix(spark, docs).agg(F.sum(F.col("size") * F.col("copies"))).first()[0]
+    assert set(copies) <= set(rows) and {r[0] for r in copies} >= {None, 7}
+    assert max(n for row, n in copies.items() if row != rows[0]) <= 2 and copies.get(rows[0], 0) <= 4
+    assert abs(40 * sum(copies.values()) - decided) <= 80
+
+
 def test_archive_round_trip(spark):
     page = "<p>" + prose(1, 400)
     rows = [(1, "http://www.a.org/x", page), (2, "https://b.a.org/x?y=1#z", page), (3, None, None), (4, "bad[", ""),
