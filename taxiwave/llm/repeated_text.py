@@ -236,6 +236,10 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 400) -> D
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without strings of 400 bytes that occur twice, as a digest."""
+    """What is left of every document without strings of 400 bytes that occur twice, with its digest.
+
+    ``text`` is what is left; a character that a cut has split is replaced there, but not in the digest.
+    """
     found = remove_repeats(spark, read_table(spark, data_dir, "documents", ("doc_id", "text")), 400)
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
