@@ -11,6 +11,7 @@ so their alignments are remembered by their token ids and computed once.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -22,30 +23,44 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .staging import Staging
 
-#: Characters of text that a task encodes at once; a longer text is encoded by itself.
-CHUNK = 1 << 20
+#: Bytes of text that a task encodes at once; a longer text is encoded by itself.
+CHUNK = 1 << 18
 #: Windows whose alignment a task remembers.
-WINDOWS_KEPT = 300_000
+WINDOWS_KEPT = 100_000
 
 
 class ByteLevel:
-    """A byte-level BPE in the JSON format of the package tokenizers; it reads texts with a space before them."""
+    """A byte-level BPE in the JSON format of the package tokenizers; it reads texts with a space before them.
+
+    Its ids must follow the order of its merges, as those of a trained vocabulary
+    do. The package tiktoken then gives the same ids in a fifth of the time, but
+    breaks off at very long white space; such texts are left to tokenizers.
+    """
+
+    PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    LONG_SPACE = re.compile(r"\s{1000}")
 
     def __init__(self, path: str):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.careful = Tokenizer.from_file(path)
+        self.careful.encode_special_tokens = True
         # Such vocabularies write a printable byte as itself and the others from U+0100 on.
         shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = [b for b in range(256) if b not in shown]
         byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        self.bytes = [b""] * self.tokenizer.get_vocab_size()
-        for token, number in self.tokenizer.get_vocab().items():
-            self.bytes[number] = bytes(byte[c] for c in token) if set(token) <= byte.keys() else token.encode()
+        special = {token.content for token in self.careful.get_added_tokens_decoder().values()}
+        known = {bytes(map(byte.__getitem__, token)): number for token, number in self.careful.get_vocab().items()
+                 if token not in special}
+        self.bytes = [b""] * self.careful.get_vocab_size()
+        for token, number in known.items():
+            self.bytes[number] = token
+        self.quick = Encoding("byte-level", pat_str=self.PARTS, mergeable_ranks=known, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+        return [self.careful.encode(" " + t, add_special_tokens=False).ids if self.LONG_SPACE.search(t)
+                else self.quick.encode_ordinary(" " + t) for t in texts]
 
 
 class Pieces:
@@ -123,7 +138,7 @@ class Aligner:
                 kept.append(k)
         if not kept:
             return self.frame(rows)
-        ids = [np.fromiter((i for k in kept for i in side[k]), dtype=np.int32) for side in found]
+        ids = [np.fromiter(chain.from_iterable(side[k] for k in kept), dtype=np.int32) for side in found]
         ends = [np.cumsum(np.array(size)[i]) for size, i in zip(self.size, ids)]
         last = [np.cumsum([len(side[k]) for k in kept]) - 1 for side in found]
         # Anchors: shared ends before tokens with a space, and the ends of texts.
@@ -167,13 +182,13 @@ def aligned_texts(docs: DataFrame, byte_level_path: str, pieces_path: str) -> Da
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = Aligner(ByteLevel(byte_level_path), Pieces(pieces_path))
         for batch in batches:
-            texts = [(text or b"").decode(errors="replace") for text in batch["text"]]
-            sizes = np.cumsum(list(map(len, texts)))
+            texts = batch["text"].tolist()
+            sizes = np.cumsum([len(text or b"") for text in texts])
             done = 0
             while done < len(texts):
                 before = sizes[done - 1] if done else 0
                 to = max(done + 1, int(np.searchsorted(sizes, before + CHUNK)))
-                found = aligner(texts[done:to])
+                found = aligner([(text or b"").decode(errors="replace") for text in texts[done:to]])
                 found.insert(0, "doc_id", batch["doc_id"].to_numpy()[done:to])
                 yield found
                 done = to

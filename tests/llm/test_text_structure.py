@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
@@ -85,7 +86,8 @@ def vocabularies() -> tuple[str, str]:
 
 def test_alignment_equals_brute_force(spark, vocabularies):
     texts = [None, "", " ", "one", "Internationalisation, naïvely 1234567!", "<|endoftext|> <s> is plain text", "a▁b",
-             "two  spaces\n\n\tand tabs here ", "日本語のテキスト 😀😀", "x" * 3000, prose(1, 2000), prose(1, 30), prose(1, 30), "\x00"]
+             "two  spaces\n\n\tand tabs here ", "日本語のテキスト 😀😀", "x" * 3000, prose(1, 2000), prose(1, 30), prose(1, 30), "\x00",
+             " " * 200_000 + "far"]
     ids = [None if i == 3 else 7 if i in (4, 5) else i for i in range(len(texts))]
     docs = spark.createDataFrame([(i, t, 5, "x") for i, t in zip(ids, texts)], "doc_id long, text string, link int, row string")
     sides = token_alignment.ByteLevel(vocabularies[0]), token_alignment.Pieces(vocabularies[1])
@@ -102,10 +104,20 @@ def test_alignment_equals_brute_force(spark, vocabularies):
         if spans is None:
             found.append(None)
             continue
-        links = [(x, y) for s, e, x in spans[0] for t, f, y in spans[1] if s < f and t < e]
-        shared, groups = sorted({e for _, e, _ in spans[0]} & {e for _, e, _ in spans[1]}), []
-        for low, high in zip([0, *shared], shared):
-            groups.append("|".join(",".join(str(x) for _, e, x in side if low < e <= high) for side in spans))
+        links, first = [], 0
+        for s, e, x in spans[0]:
+            while spans[1][first][1] <= s:
+                first += 1
+            for t, _, y in spans[1][first:]:
+                if t >= e:
+                    break
+                links.append((x, y))
+        shared = sorted({e for _, e, _ in spans[0]} & {e for _, e, _ in spans[1]})
+        groups = [[[], []] for _ in shared]
+        for turn, side in enumerate(spans):
+            for _, e, x in side:
+                groups[bisect_left(shared, e)][turn].append(str(x))
+        groups = ["|".join(map(",".join, group)) for group in groups]
         common.update(set(links))
         found.append((len(spans[0]), len(spans[1]), len(groups), links, ";".join(groups)))
     highest = Counter()
