@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -78,30 +79,45 @@ class Pieces:
         return self.model.encode(texts, num_threads=1)
 
 
-def align(a: list[int], b: list[int], a_size: list[int], b_size: list[int]) -> tuple[bytes, int, list[int]]:
-    """Groups as text, their number, and the overlapping pairs of the token ids ``a`` and ``b`` of one window.
+class Windows(dict):
+    """Alignments of windows, each computed when first met: groups as text, their number, and overlaps.
 
-    ``a_size`` and ``b_size`` hold the bytes of every id of a vocabulary.
+    A window is given by its ids as 32-bit integers, those of the second
+    tokenizer after the others and as ``~id``. Overlaps are pairs of ids that
+    share bytes, as 64-bit integers ``a << 32 | b``.
     """
-    groups, links = [], []
-    i = j = from_a = from_b = 0
-    a_end, b_end = a_size[a[0]], b_size[b[0]]
-    while True:
-        links.append(a[i] << 32 | b[j])
-        ahead = a_end - b_end
-        if ahead <= 0:
-            i += 1
-        if ahead >= 0:
-            j += 1
-        if not ahead:
-            groups.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
-            from_a, from_b = i, j
-            if i == len(a):
-                return ";".join(groups).encode(), len(groups), links
-        if ahead <= 0:
-            a_end += a_size[a[i]]
-        if ahead >= 0:
-            b_end += b_size[b[j]]
+
+    def __init__(self, a_size: list[int], b_size: list[int]):
+        super().__init__()
+        self.a_size, self.b_size = a_size, b_size
+
+    def __missing__(self, window: bytes) -> tuple[bytes, int, bytes]:
+        ids = memoryview(window).cast("i").tolist()
+        first = next(k for k, token in enumerate(ids) if token < 0)
+        a, b = ids[:first], [~token for token in ids[first:]]
+        a_size, b_size = self.a_size, self.b_size
+        groups, links = [], array("q")
+        i = j = from_a = from_b = 0
+        # How far the current token of the first tokenizer ends beyond that of the second.
+        ahead = a_size[a[0]] - b_size[b[0]]
+        while True:
+            links.append(a[i] << 32 | b[j])
+            if ahead > 0:
+                j += 1
+                ahead -= b_size[b[j]]
+            elif ahead < 0:
+                i += 1
+                ahead += a_size[a[i]]
+            else:
+                i, j = i + 1, j + 1
+                groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
+                if i == len(a):
+                    break
+                from_a, from_b, ahead = i, j, a_size[a[i]] - b_size[b[j]]
+        if len(self) >= WINDOWS_KEPT:
+            self.clear()
+        found = self[window] = ";".join(groups).encode(), len(groups), links.tobytes()
+        return found
 
 
 class Aligner:
@@ -109,26 +125,12 @@ class Aligner:
 
     def __init__(self, first: ByteLevel | Pieces, second: ByteLevel | Pieces):
         self.sides = first, second
-        self.size = [list(map(len, side.bytes)) for side in self.sides]
+        self.size = [np.array(list(map(len, side.bytes))) for side in self.sides]
         self.spaced = [np.array([t[:1] == b" " for t in side.bytes]) for side in self.sides]
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[tuple[bytes, bytes], int] = {}
-        self.aligned: list[tuple[bytes, int, list[int]]] = []
-
-    def window(self, key: tuple[bytes, bytes]) -> int:
-        """The number of a window that is given by the ids of its tokens."""
-        number = self.known.get(key)
-        if number is None:
-            number = self.known[key] = len(self.aligned)
-            self.aligned.append(align(*(memoryview(ids).cast("i").tolist() for ids in key), *self.size))
-        return number
+        self.windows = Windows(*(size.tolist() for size in self.size))
 
     def __call__(self, texts: list[str]) -> pd.DataFrame:
         """One row per text: its groups, and its distinct links with their number."""
-        if len(self.aligned) > WINDOWS_KEPT:
-            self.forget()
         none = np.zeros(0, dtype=np.int64)
         rows = [(0, 0, 0, 0, b"", none, none)] * len(texts)
         found, kept = [side.encode(texts) for side in self.sides], []
@@ -138,27 +140,27 @@ class Aligner:
                 kept.append(k)
         if not kept:
             return self.frame(rows)
-        ids = [np.fromiter(chain.from_iterable(side[k] for k in kept), dtype=np.int32) for side in found]
-        ends = [np.cumsum(np.array(size)[i]) for size, i in zip(self.size, ids)]
-        last = [np.cumsum([len(side[k]) for k in kept]) - 1 for side in found]
+        a, b = (np.fromiter(chain.from_iterable(side[k] for k in kept), dtype=np.int32) for side in found)
+        a_end, b_end = np.cumsum(self.size[0][a]), np.cumsum(self.size[1][b])
+        text_end = np.cumsum([len(found[0][k]) for k in kept])
         # Anchors: shared ends before tokens with a space, and the ends of texts.
-        at = np.full(ends[0][-1] + 1, -1)
-        at[ends[0]] = np.arange(len(ids[0]))
-        b = np.flatnonzero(at[ends[1]] >= 0)
-        a = at[ends[1][b]]
-        before_space = [np.r_[spaced[i[1:]], True] for spaced, i in zip(self.spaced, ids)]
-        final = np.zeros(len(ids[0]), dtype=bool)
-        final[last[0]] = True
-        anchor = final[a] | before_space[0][a] & before_space[1][b]
-        a, b = a[anchor] + 1, b[anchor] + 1
-        data = [i.tobytes() for i in ids]
-        cuts = [np.r_[0, x * 4].tolist() for x in (a, b)]
-        windows = [self.aligned[self.window((data[0][i:j], data[1][m:n]))] for i, j, m, n in zip(
-            cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
-        stop = (np.searchsorted(a, last[0] + 1) + 1).tolist()
-        for k, start, end in zip(kept, [0, *stop], stop):
+        place = np.full(a_end[-1] + 1, -1)
+        place[a_end] = np.arange(len(a))
+        to_b = np.flatnonzero(place[b_end] >= 0)
+        to_a = place[b_end[to_b]]
+        final = np.zeros(len(a), dtype=bool)
+        final[text_end - 1] = True
+        anchor = final[to_a] | np.r_[self.spaced[0][a[1:]], True][to_a] & np.r_[self.spaced[1][b[1:]], True][to_b]
+        to_a, to_b = np.r_[0, to_a[anchor] + 1], np.r_[0, to_b[anchor] + 1]
+        # The ids of each window side by side, so that a window is one slice.
+        ids = np.empty(len(a) + len(b), dtype=np.int32)
+        ids[np.arange(len(a)) + np.repeat(to_b[:-1], np.diff(to_a))] = a
+        ids[np.arange(len(b)) + np.repeat(to_a[1:], np.diff(to_b))] = ~b
+        data, cuts = ids.tobytes(), (4 * (to_a + to_b)).tolist()
+        windows = list(map(self.windows.__getitem__, (data[i:j] for i, j in pairwise(cuts))))
+        for k, (start, end) in zip(kept, pairwise([0, *np.searchsorted(to_a, text_end).tolist()])):
             groups, counts, links = zip(*windows[start:end])
-            links = np.fromiter(chain.from_iterable(links), dtype=np.int64)
+            links = np.frombuffer(b"".join(links), dtype=np.int64)
             rows[k] = (len(found[0][k]), len(found[1][k]), sum(counts), len(links), b";".join(groups),
                        *np.unique(links, return_counts=True))
         return self.frame(rows)
@@ -221,9 +223,9 @@ def alignment_report(spark: SparkSession, docs: DataFrame, byte_level_path: str,
         F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", "n_links", "link", "times",
         digest.alias("groups_sha256")), "aligned")
     counts = staging.write(link_counts(aligned), "counts")
-    # Spark broadcasts the counts while their files are small, and else splits the common links' tasks.
+    # The counts grow with the vocabulary in use, so they are never broadcast; Spark splits the common links' tasks.
     links = aligned.select("row", F.explode(F.arrays_zip("link", "times")).alias("own")).select("row", "own.*")
-    sums = links.join(counts, "link").groupBy("row").agg(
+    sums = links.join(counts.hint("merge"), "link").groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
         F.sum(F.col("times") * F.col("count")).alias("count_sum"))
     return aligned.drop("link", "times").join(sums, "row", "left").select(
