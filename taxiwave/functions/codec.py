@@ -8,8 +8,8 @@ types it with ``try_cast`` so that the rules stay JVM-side:
 * a quoted number reads as the number, any other non-number is null;
 * integer fields take integral forms only (``1``, ``1.0``, ``"2"``).
 
-A payload that is not a JSON object (truncated text, an array, a scalar,
-an empty or null value) is undecodable; callers route it to a rejects output.
+A payload that is not one JSON object in UTF-8 (truncated text, text after the
+object, an array, a scalar, an empty or null value) is undecodable; callers route it to a rejects output.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 
 from .. import schemas
 
-CORRUPT = "_corrupt_record"
 JSON_NUMBER = r"^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 
 # The exact key set a strict ride decoder accepts.
@@ -36,18 +35,18 @@ def payload_text(col: str | Column = "value") -> Column:
 def parse_object(text: Column, wire: T.StructType) -> Column:
     """Parse ``text`` into a struct of the text of each declared field.
 
-    The struct carries ``_corrupt_record``, set when the text is not a JSON
-    object; the struct itself is null for empty or null text.
+    The struct is null unless the whole text is one JSON object in valid UTF-8.
+    Spark's parser stops after the first value, so the text is read as the
+    first of two array elements: anything after the object breaks the array.
     """
-    schema = T.StructType(list(wire.fields) + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT,
-                                      "mode": "PERMISSIVE", "allowSingleQuotes": "false",
-                                      "allowNonNumericNumbers": "false"})
+    found = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(wire),
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((F.size(found) == 2) & found[1].isNull() & F.is_valid_utf8(text), found[0])
 
 
 def is_object(parsed: Column) -> Column:
-    """True where the parsed payload was a JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    """True where the payload was a JSON object."""
+    return parsed.isNotNull()
 
 
 def as_double(text: Column) -> Column:
@@ -61,7 +60,9 @@ def as_double(text: Column) -> Column:
 def as_integral(text: Column, target: T.DataType = T.IntegerType()) -> Column:
     """An integral number (``3``, ``3.0``, ``"3"``) as ``target``; else null."""
     dec = text.try_cast(T.DecimalType(38, 6))
-    return F.when(dec == F.floor(dec), dec.try_cast(target))
+    # The decimal is rounded, so it must also be the number that was written.
+    same = dec.cast(T.DoubleType()) == text.try_cast(T.DoubleType())
+    return F.when((dec == F.floor(dec)) & same, dec.try_cast(target))
 
 
 def decode_rides(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -92,11 +93,12 @@ def decode_green(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
     Adds ``decodable``, the eight fields (times stay text) and ``event_ts``,
     the pickup time parsed strictly as ``yyyy-MM-dd HH:mm:ss``.
     """
-    parsed = parse_object(payload_text(value), schemas.GREEN_WIRE).alias("_p")
+    text = payload_text(value)
+    parsed = parse_object(text, schemas.GREEN_WIRE).alias("_p")
     j = F.col("_p")
     pickup = j["lpep_pickup_datetime"]
     return (
-        df.select(*keep, parsed)
+        df.select(*keep, parsed, text.alias("_text"))
         .select(
             *keep,
             is_object(j).alias("decodable"),
@@ -109,7 +111,8 @@ def decode_green(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ()
             as_double(j["tip_amount"]).alias("tip_amount"),
             as_double(j["total_amount"]).alias("total_amount"),
             strict_wall_clock(pickup).alias("event_ts"),
-            j["trip_distance"].alias("_distance_text"),
+            F.when(j["trip_distance"].isin("true", "false"), boolean_text(F.col("_text"), "trip_distance"))
+            .otherwise(j["trip_distance"]).alias("_distance_text"),
         )
     )
 
@@ -121,6 +124,12 @@ def strict_wall_clock(text: Column) -> Column:
     return F.when(shaped, parsed).cast(T.TimestampNTZType())
 
 
+def boolean_text(text: Column, field: str) -> Column:
+    """``true`` or ``false`` where ``field`` of an object is a JSON boolean; null where that word is quoted."""
+    flag = T.StructType([T.StructField(field, T.BooleanType())])
+    return F.from_json(text, flag)[field].cast("string")
+
+
 def lenient_distance(text: Column) -> Column:
     """Distance as a consumer reads it leniently.
 
@@ -161,8 +170,9 @@ def is_json_number(variant: Column, field: str) -> Column:
 
 
 def object_keys(text: Column) -> Column:
-    """Sorted top-level keys of a JSON object; null for anything else."""
-    return F.array_sort(F.json_object_keys(text))
+    """The distinct top-level keys of a JSON object; null for anything else."""
+    whole = parse_object(text, T.StructType([]))
+    return F.when(is_object(whole), F.array_distinct(F.json_object_keys(text)))
 
 
 def strict_ride_reason(text: Column) -> Column:

@@ -1,8 +1,8 @@
 """Exact money arithmetic.
 
 Amounts are whole cents stored as doubles. Summing the doubles depends on
-the order rows arrive in, so money is summed as whole cents in a BIGINT and
-turned back into a double once: the same answer on any partitioning.
+the order rows arrive in, so money is summed as decimals and turned back into
+a double once: the same answer on any partitioning.
 """
 
 from __future__ import annotations
@@ -11,44 +11,35 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+MONEY = T.DecimalType(38, 2)
 
-# Far above any fare: 90,000 amounts of this size still fit a BIGINT sum of cents.
-LARGEST = 1e12
 
+def exact(amount: Column) -> Column:
+    """An amount in whole cents as a decimal.
 
-def cents(amount: Column) -> Column:
-    """A whole-cent amount as BIGINT cents.
-
-    Null, NaN and amounts of :data:`LARGEST` or more give null, so one broken
-    message can neither stop a job nor overflow a sum.
+    Null, NaN and amounts of 1e36 or more, which no decimal holds, give null.
     """
-    clean = F.when(F.abs(amount) < LARGEST, amount)
-    return F.round(clean * 100).cast(T.LongType())
+    return amount.try_cast(MONEY)
 
 
-def exact_sum(amount: Column) -> Column:
-    """Aggregate: the exact sum of whole-cent amounts as a double.
+def exact_total(amount: Column) -> Column:
+    """Aggregate: the exact sum as a decimal, for further aggregation with :func:`total`."""
+    return total(exact(amount))
 
-    Nulls and NaN are ignored; the sum is null when no value remains.
-    """
-    return (F.sum(cents(amount)) / F.lit(100.0)).cast(T.DoubleType())
 
+def total(sums: Column) -> Column:
+    """Aggregate: the sum of exact sums; null when no value remains or no decimal holds it."""
+    return F.try_sum(sums).cast(MONEY)
 
-def sum_cents(amount: Column) -> Column:
-    """Aggregate: the exact sum in cents, for further aggregation."""
-    return F.sum(cents(amount))
 
+def exact_sum(amount: Column) -> Column:
+    """Aggregate: the exact sum of whole-cent amounts as a double.
 
-def cents_to_double(total_cents: Column) -> Column:
-    """BIGINT cents back to a double amount."""
-    return (total_cents / F.lit(100.0)).cast(T.DoubleType())
+    Nulls and NaN are ignored; the sum is null when no value remains.
+    """
+    return exact_total(amount).cast(T.DoubleType())
 
 
 def round_money(amount: Column, scale: int = 2) -> Column:
     """Round to ``scale`` decimals, half away from zero, through a decimal."""
     return F.round(amount.cast(T.DecimalType(38, 10)), scale).cast(T.DecimalType(38, scale))
-
-
-def cents_to_rounded(total_cents: Column) -> Column:
-    """BIGINT cents as a DECIMAL(38,2), exact."""
-    return (total_cents.cast(T.DecimalType(38, 0)) / F.lit(100)).cast(T.DecimalType(38, 2))

@@ -4,7 +4,7 @@ Each ``sql/NAME.sql`` states, in plain SQL over tables registered under
 their own names, what the plan ``NAME`` returns. They are independent
 statements of the results, used to test the Spark plans. Shared decoding
 steps live in ``sql/_*.sql`` fragments and are spliced in where a statement
-names them (``@ride_records``, ``@green_records``).
+names them (``@ride_records``, ``@live_ride_records``, ``@green_records``).
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ def reference_sql(name: str) -> str:
         token = f"@{frag}"
         if token in text:
             text = text.replace(token, _fragment(frag))
+    # The live rides topic holds the same payloads in a table of its own.
+    text = text.replace("@live_ride_records", _fragment("ride_records").replace("ride_topic", "ride_live_topic"))
     return text
 
 

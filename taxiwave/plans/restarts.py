@@ -4,9 +4,9 @@ Each function runs real Structured Streaming queries over a topic dump with
 ``availableNow`` triggers, each query with its own checkpoint under the
 session's working folder, and returns the result table afterwards.
 
-Offline, a topic is a dump file, so a restart from saved positions is the
-same job started on the records at or after those positions, continuing the
-state (largest event time and open windows) of the stopped run.
+Offline, a topic is a dump file. For a restart from saved positions it is cut
+there in two: the job reads the first part and stops, then the second part
+lands and the job goes on from its own checkpoint and state.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from ..sources.result_tables import AppendTable, KeyedTable
 from ..sources.tables import read_table
 from ..streaming.jobs import run_append_job, run_per_record_job
 from ..streaming.per_record import WindowJobSpec
-from ..streaming.sources import at_positions, table_stream
+from ..streaming.landing import Landing, split_at
+from ..streaming.sources import table_stream
 from . import rides
 from .results import append_table, rejects_table, result_table
 
@@ -90,19 +91,34 @@ def _empty_table(spark: SparkSession, name: str, schema: T.StructType, key) -> K
     return result_table(spark, name, schema, key)
 
 
-def _window_resume(spark: SparkSession, stream: DataFrame, decode, spec: WindowJobSpec,
-                   sink: KeyedTable, starts: DataFrame, partitions: DataFrame) -> None:
-    """Run a windowed job up to the saved positions, stop, and resume from them.
+def stopped_topic(spark: SparkSession, data_dir: str, table: str, starts: DataFrame) -> Landing:
+    """A topic dump in two parts: what a job had read when it stopped at ``starts``, and the rest."""
+    split = split_at(topics.distinct_records(read_table(spark, data_dir, table)), starts)
+    return Landing(spark, split, F.col("part"))
+
+
+def _window_resume(spark: SparkSession, data_dir: str, table: str, decode, spec: WindowJobSpec,
+                   sink: KeyedTable, starts: DataFrame) -> None:
+    """Run a windowed job up to the saved positions, stop, and restart it on its own checkpoint.
 
     The stopped run leaves its open windows and its unsettled records in the
-    state folder; the resumed run reads from the saved positions to the end
-    of the topic, continuing that state.
+    state folder; the restarted run reads only what its checkpoint lacks.
     """
-    state = fresh_dir(spark, "state")
-    run_per_record_job(spark, at_positions(stream, ends=starts), decode, spec, sink, state,
-                       fresh_dir(spark, "checkpoint"), partitions=partitions)
-    run_per_record_job(spark, at_positions(stream, starts=starts), decode, spec, sink, state,
-                       fresh_dir(spark, "checkpoint"), partitions=partitions, settle_at_end=True)
+    landing, partitions = stopped_topic(spark, data_dir, table, starts), topic_partitions(spark, data_dir, table)
+    state, checkpoint = fresh_dir(spark, "state"), fresh_dir(spark, "checkpoint")
+    for part in (0, 1):
+        landing.land(part)
+        run_per_record_job(spark, landing.stream(), decode, spec, sink, state, checkpoint,
+                           partitions=partitions, settle_at_end=part == 1)
+
+
+def green_zone_trips_5m_resume(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
+    """5-minute zone trips after a stop at a checkpoint's saved positions and a
+    restart from them, with the open windows carried over."""
+    sink = _empty_table(spark, "zone_trips_5m", schemas.ZONE_TRIPS, schemas.ZONE_TRIPS_KEY)
+    starts = saved_positions(spark, data_dir, "green_tumbling_5m", checkpoint)
+    _window_resume(spark, data_dir, "green_topic", decode_timed_green, ZONE_TRIPS_5M, sink, starts)
+    return sink.read()
 
 
 def hourly_zone_revenue_resume(spark: SparkSession, data_dir: str,
@@ -111,8 +127,7 @@ def hourly_zone_revenue_resume(spark: SparkSession, data_dir: str,
     restart from them, with the open windows carried over."""
     sink = _empty_table(spark, "zone_revenue_hourly", schemas.ZONE_REVENUE, schemas.ZONE_REVENUE_KEY)
     starts = saved_positions(spark, data_dir, "hourly_zone_revenue", checkpoint)
-    _window_resume(spark, ride_stream(spark, data_dir), decode_timed_rides, HOURLY_ZONE_REVENUE,
-                   sink, starts, topic_partitions(spark, data_dir, "ride_topic"))
+    _window_resume(spark, data_dir, "ride_topic", decode_timed_rides, HOURLY_ZONE_REVENUE, sink, starts)
     return sink.read()
 
 
@@ -122,8 +137,7 @@ def green_zone_sessions_resume(spark: SparkSession, data_dir: str,
     from them, with the open sessions carried over."""
     sink = _empty_table(spark, "zone_sessions_5m", schemas.ZONE_SESSIONS, schemas.ZONE_SESSIONS_KEY)
     starts = saved_positions(spark, data_dir, "green_session_5m", checkpoint)
-    _window_resume(spark, green_stream(spark, data_dir), decode_timed_green, ZONE_SESSIONS_5M,
-                   sink, starts, topic_partitions(spark, data_dir, "green_topic"))
+    _window_resume(spark, data_dir, "green_topic", decode_timed_green, ZONE_SESSIONS_5M, sink, starts)
     return sink.read()
 
 
@@ -152,11 +166,10 @@ def ride_pass_through_resume(spark: SparkSession, data_dir: str,
     checkpoint's saved positions and resumed from them: each record once."""
     table = _append_table(spark)
     starts = saved_positions(spark, data_dir, "ride_pass_through", checkpoint)
-    stream = ride_stream(spark, data_dir)
-    first = fresh_dir(spark, "checkpoint")
-    run_append_job(spark, at_positions(stream, ends=starts), pass_through_rows, table, first)
-    run_append_job(spark, at_positions(stream, starts=starts), pass_through_rows, table,
-                   fresh_dir(spark, "checkpoint"))
+    landing, own = stopped_topic(spark, data_dir, "ride_topic", starts), fresh_dir(spark, "checkpoint")
+    for part in (0, 1):
+        landing.land(part)
+        run_append_job(spark, landing.stream(), pass_through_rows, table, own)
     return table.read()
 
 

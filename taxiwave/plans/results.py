@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..session import fresh_dir, work_dir
+from ..sources import topics
 from ..sources.result_tables import AppendTable, KeyedTable
 from ..sources.tables import read_table
 from . import files, green, rides
@@ -164,7 +165,7 @@ def hourly_zone_revenue_gap_backfill(spark: SparkSession, data_dir: str,
     the stored table's last hour to the last event time in the topic.
     """
     table = stored_zone_revenue(spark, data_dir)
-    recs = rides.timed_rides(spark, data_dir)
+    recs = rides.timed_rides(spark, data_dir, distinct=False)
     stored = read_table(spark, data_dir, "zone_revenue_hourly", ["window_start"])
     g0 = F.lit(gap_start) if gap_start is not None else stored.agg(
         F.max("window_start") + F.expr("INTERVAL 1 HOUR")).scalar()
@@ -173,5 +174,6 @@ def hourly_zone_revenue_gap_backfill(spark: SparkSession, data_dir: str,
     lo, hi = widened_gap(g0, g1)
     event_us = F.unix_micros(F.col("event_ts"))
     in_gap = recs.where((event_us >= lo) & (event_us < hi))
-    table.merge(rides.zone_revenue(in_gap))
+    # Only the gap's records are shuffled to remove repeated copies.
+    table.merge(rides.zone_revenue(topics.distinct_records(in_gap)))
     return table.read()

@@ -148,9 +148,9 @@ def window_summary_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         windows.tumbling(timed_rides(spark, data_dir), "event_ts", HOUR, [],
                          [F.count(F.lit(1)).alias("total_trips"),
-                          money.sum_cents(F.col("total_amount")).alias("_cents")])
+                          money.exact_total(F.col("total_amount")).alias("revenue")])
         .select("window_start", "total_trips",
-                money.cents_to_rounded(F.col("_cents")).alias("revenue"))
+                "revenue")
         .orderBy("window_start")
     )
 

@@ -61,6 +61,9 @@ TOPIC = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+# The live topic is exported in numbered segments.
+LIVE_TOPIC = T.StructType([*TOPIC.fields, T.StructField("segment", T.LongType())])
+
 # A record of a topic is identified by these columns.
 RECORD_KEY = ("topic", "partition", "offset")
 
@@ -89,6 +92,27 @@ ZONE_REVENUE = T.StructType([
 ])
 ZONE_REVENUE_KEY = ("window_start", "PULocationID")
 
+# Every published version of an hourly zone revenue row.
+ZONE_REVENUE_HISTORY = T.StructType([
+    T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("PULocationID", T.IntegerType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("num_trips", T.LongType()),
+    T.StructField("total_revenue", T.DoubleType()),
+    T.StructField("published_at", T.TimestampType()),
+])
+
+# Decoded rides with their place in the topic.
+LIVE_RIDES = T.StructType([
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("PULocationID", T.IntegerType()),
+    T.StructField("total_amount", T.DoubleType()),
+    T.StructField("event_ts", T.TimestampType()),
+])
+
 ZONE_TRIPS = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("PULocationID", T.IntegerType()),
@@ -148,6 +172,7 @@ TABLES = {
     "green_trips": GREEN_TRIPS,
     "ride_topic": TOPIC,
     "green_topic": TOPIC,
+    "ride_live_topic": LIVE_TOPIC,
     "offset_commits": OFFSET_COMMITS,
     "zone_revenue_hourly": ZONE_REVENUE,
     "zone_sessions_5m": ZONE_SESSIONS,

@@ -75,10 +75,11 @@ def ride_reject_rows(df: DataFrame, require_event_time: bool = True) -> DataFram
     """Ride records left out, with the raw payload and the reason.
 
     ``undecodable``: the payload is not a JSON object; ``no_event_time``
-    (when ``require_event_time``): no usable ``tpep_pickup_datetime``.
+    (when ``require_event_time``): no ``tpep_pickup_datetime``, or one outside
+    the years 1 to 9999.
     """
     decoded = codec.decode_rides(df, keep=("topic", "partition", "offset", "value"))
-    return _rejects(decoded, F.col("tpep_pickup_datetime").isNull() if require_event_time else None)
+    return _rejects(decoded, from_epoch_millis(F.col("tpep_pickup_datetime")).isNull() if require_event_time else None)
 
 
 def green_reject_rows(df: DataFrame, require_event_time: bool = True) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import money
 from ..sources.result_tables import AppendTable, KeyedTable
-from .per_record import PerRecordWindows, WindowJobSpec
+from .per_record import PerRecordWindows, WindowJobSpec, partition_keys
 
 
 def run_id_for(checkpoint: str) -> str:
@@ -68,6 +68,8 @@ def run_per_record_job(spark: SparkSession, stream: DataFrame,
     """
     proc = PerRecordWindows(spark, spec, state_dir, sink)
     run_id = run_id_for(checkpoint)
+    # Listed once per run, not in every micro-batch.
+    known = None if partitions is None else partition_keys(partitions)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if proc.applied(run_id, batch_id):
@@ -80,7 +82,7 @@ def run_per_record_job(spark: SparkSession, stream: DataFrame,
             read = batch.select("topic", "partition", "offset").distinct().count() if count_read else None
             if rejects is not None and quarantine is not None:
                 rejects.write_batch(quarantine(batch), run_id, batch_id)
-            proc.process(decode(batch), run_id, batch_id, read, partitions=partitions)
+            proc.process(decode(batch), run_id, batch_id, read, partitions=known)
         finally:
             batch.unpersist()
 
@@ -112,7 +114,7 @@ def start_spark_window_job(stream: DataFrame, decode: Callable[[DataFrame], Data
         group = F.window("_t", f"{spec.size_seconds} seconds")
     aggs = [F.count(F.lit(1)).alias(spec.count_name or "_n")]
     if spec.amount:
-        aggs.append(money.sum_cents(F.col(spec.amount)).alias("_c"))
+        aggs.append(money.exact_total(F.col(spec.amount)).alias("_c"))
     agg = watermarked.groupBy(group.alias("w"), *spec.keys).agg(*aggs)
     cols = [F.col("w.start").cast("timestamp_ntz").alias("window_start")]
     if spec.session:
@@ -121,7 +123,7 @@ def start_spark_window_job(stream: DataFrame, decode: Callable[[DataFrame], Data
     if spec.count_name:
         cols.append(F.col(spec.count_name))
     if spec.amount:
-        cols.append(money.cents_to_double(F.col("_c")).alias(spec.amount_name))
+        cols.append(F.col("_c").cast("double").alias(spec.amount_name))
     out = agg.select(*cols)
 
     def each(batch: DataFrame, batch_id: int) -> None:

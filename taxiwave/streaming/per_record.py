@@ -174,11 +174,11 @@ class PerRecordWindows:
         return cols
 
     def process(self, records: DataFrame, run_id: str, batch_id: int,
-                records_read: int | None = None, partitions: DataFrame | None = None,
+                records_read: int | None = None, partitions: set[tuple[str, int]] | None = None,
                 settle_all: bool = False) -> None:
         """Apply one micro-batch of decoded records carrying ``event_ts``.
 
-        ``partitions`` lists the topic's ``topic, partition`` pairs; until
+        ``partitions`` holds the topic's ``(topic, partition)`` pairs; until
         every one of them has been read from, nothing settles. Without it,
         the partitions read so far are taken as all of them. With
         ``settle_all`` the input is complete and every record settles.
@@ -209,9 +209,7 @@ class PerRecordWindows:
             # A job that drops nothing needs no arrival order.
             settle_before = None
         else:
-            known = (set(frontier) if partitions is None else
-                     {(r["topic"], r["partition"]) for r in
-                      partitions.select("topic", "partition").distinct().collect()})
+            known = set(frontier) if partitions is None else partitions
             # A partition not read from yet may still deliver anything.
             unread = any(frontier.get(k) is None for k in known)
             settle_before = -(2 ** 62) if unread or not known else min(frontier[k] for k in known)
@@ -274,7 +272,7 @@ class PerRecordWindows:
     def _window_aggs(self) -> list[Column]:
         aggs = [F.count(F.lit(1)).alias("_n")]
         if self.spec.amount:
-            aggs.append(money.sum_cents(F.col(self.spec.amount)).alias("_c"))
+            aggs.append(money.exact_total(F.col(self.spec.amount)).alias("_c"))
         return aggs
 
     def _fold_windows(self, kept: DataFrame, prev: DataFrame | None, new_max: int | None,
@@ -285,7 +283,7 @@ class PerRecordWindows:
         keys = list(spec.keys)
         batch = (kept.groupBy((t_us - F.pmod(t_us, F.lit(size_us))).alias("_w"), *keys)
                  .agg(*self._window_aggs()))
-        sums = [F.sum("_n").alias("_n")] + ([F.sum("_c").alias("_c")] if spec.amount else [])
+        sums = [F.sum("_n").alias("_n")] + ([money.total(F.col("_c")).alias("_c")] if spec.amount else [])
         both = batch if prev is None else prev.unionByName(batch)
         open_ = both.groupBy("_w", *keys).agg(*sums).checkpoint(eager=True)
 
@@ -312,7 +310,7 @@ class PerRecordWindows:
         if spec.count_name:
             cols.append(F.col("_n").cast(T.LongType()).alias(spec.count_name))
         if spec.amount:
-            cols.append(money.cents_to_double(F.col("_c")).alias(spec.amount_name))
+            cols.append(F.col("_c").cast("double").alias(spec.amount_name))
         return windows.select(*cols)
 
     # -- sessions -----------------------------------------------------------
@@ -354,6 +352,11 @@ class PerRecordWindows:
         keep.write.mode("overwrite").parquet(f"{self.state_dir}/windows/v={version}")
 
 
+def partition_keys(partitions: DataFrame) -> set[tuple[str, int]]:
+    """The ``(topic, partition)`` pairs of a table: one per topic partition."""
+    return {(r["topic"], r["partition"]) for r in partitions.select("topic", "partition").distinct().collect()}
+
+
 def new_run_id() -> str:
     """An id for one run of a streaming query (one checkpoint)."""
     return uuid.uuid4().hex[:16]

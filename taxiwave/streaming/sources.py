@@ -21,15 +21,17 @@ FILES_PER_BATCH = 256
 
 
 def file_topic_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, recursive: bool = False) -> DataFrame:
     """Stream the dump files of a topic in ``folder`` (optionally only those
-    matching ``file_glob``)."""
+    matching ``file_glob``; ``recursive`` looks into its folders as well)."""
     prepare(spark)
     reader = spark.readStream.schema(schemas.TOPIC)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     return reader.parquet(folder)
 
 

@@ -10,8 +10,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from taxiwave.functions import codec
+from taxiwave.functions import codec, money
 from taxiwave.functions.timeconv import to_epoch_millis
+from taxiwave.sources import topics
 
 RIDE_OK = ('{"PULocationID": 186, "DOLocationID": 79, "trip_distance": 1.72, '
            '"total_amount": 17.31, "tpep_pickup_datetime": 1730429702000}')
@@ -67,6 +68,49 @@ def test_strict_reasons(spark):
     assert got == [want for _, want in cases]
 
 
+AWKWARD = [
+    # Payloads made up for this test, with the strict decoder's reason and whether the windowed jobs count them.
+    (RIDE_OK.encode(), None, True),
+    ((RIDE_OK + " \n").encode(), None, True),
+    ((RIDE_OK + " x").encode(), "not_json", False),
+    ((RIDE_OK + "]").encode(), "not_json", False),
+    ((RIDE_OK + RIDE_OK).encode(), "not_json", False),
+    ((RIDE_OK + "," + RIDE_OK).encode(), "not_json", False),
+    (RIDE_OK.replace('"', "'").encode(), "not_json", False),
+    (RIDE_OK.replace("186", '"\udcff"').encode(errors="surrogateescape"), "not_json", False),
+    (("[" + RIDE_OK + "]").encode(), "not_json", False),
+    (b"null", "not_json", False), (b"", "not_json", False), (None, "not_json", False),
+    (RIDE_OK.replace("{", '{"PULocationID": 7, ').encode(), None, True),
+    (RIDE_OK.replace("1730429702000", "1730429702000000").encode(), None, False),
+    (RIDE_OK.replace("1730429702000", "null").encode(), None, False),
+    (RIDE_OK.replace("17.31", "2500000000000.75").encode(), None, True),
+]
+
+
+def test_every_record_is_either_counted_or_quarantined(spark):
+    rows = [("rides", 0, i, dt.datetime(2025, 10, 1), value) for i, (value, _, _) in enumerate(AWKWARD)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary")
+    reasons = [r[0] for r in records.orderBy("offset").select(codec.strict_ride_reason(codec.payload_text("value"))).collect()]
+    assert reasons == [reason for _, reason, _ in AWKWARD]
+    counted = {r.offset for r in topics.ride_records(records).where("decodable AND event_ts IS NOT NULL").collect()}
+    rejected = {r.offset for r in topics.ride_reject_rows(records).collect()}
+    assert counted == {i for i, (_, _, timed) in enumerate(AWKWARD) if timed}
+    assert counted | rejected == set(range(len(AWKWARD))) and not counted & rejected
+    total = topics.ride_records(records).where("event_ts IS NOT NULL").agg(money.exact_sum(F.col("total_amount"))).first()[0]
+    assert total == 2500000000000.75 + 17.31 * 3
+
+
+def test_nearly_integral_numbers_are_not_integers(spark):
+    found = spark.createDataFrame([("3.0000001",), ("3.0",), ("3e0",), ("-2",), ("3.5",), ("99999999999",)], "s string")
+    assert [r[0] for r in found.select(codec.as_integral(F.col("s"))).collect()] == [None, 3, 3, -2, None, None]
+
+
+def test_a_quoted_true_is_no_distance(spark):
+    values = ['{"trip_distance": true}', '{"trip_distance": "true"}', '{"trip_distance": "7"}', '{"trip_distance": "false"}']
+    decoded = codec.decode_green(spark.createDataFrame([(v,) for v in values], "value string"))
+    assert [r[0] for r in decoded.select(codec.lenient_distance(F.col("_distance_text"))).collect()] == [1.0, 0.0, 7.0, 0.0]
+
+
 def test_lenient_distance(spark):
     cases = [('{"trip_distance": 6.5}', 6.5), ('{"trip_distance": "6.5"}', 6.5),
              ('{"trip_distance": "abc"}', 0.0), ('{"trip_distance": ""}', 0.0),

@@ -127,11 +127,11 @@ def cut_green(spark, source_dir: str, pieces: int):
 
 def test_session_processor_over_uneven_batches_equals_batch_form(spark, smallest, tmp_path):
     from taxiwave.plans import green
-    from taxiwave.streaming.per_record import PerRecordWindows
+    from taxiwave.streaming.per_record import PerRecordWindows, partition_keys
 
     sink = result_table(spark, "zone_sessions_5m", schemas.ZONE_SESSIONS, schemas.ZONE_SESSIONS_KEY)
     proc = PerRecordWindows(spark, restarts.ZONE_SESSIONS_5M, str(tmp_path / "state"), sink)
-    partitions = restarts.topic_partitions(spark, smallest, "green_topic")
+    partitions = partition_keys(restarts.topic_partitions(spark, smallest, "green_topic"))
     for k, batch in enumerate(cut_green(spark, smallest, 4)):
         proc.process(restarts.decode_timed_green(batch), "run", k, partitions=partitions)
     # A batch delivered again after a failure is skipped.
