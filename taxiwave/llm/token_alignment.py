@@ -27,7 +27,7 @@ from .staging import Staging
 #: Bytes of text that a task encodes at once; a longer text is encoded by itself.
 CHUNK = 1 << 18
 #: Windows whose alignment a task remembers.
-WINDOWS_KEPT = 100_000
+WINDOWS_KEPT = 250_000
 
 
 class ByteLevel:
@@ -89,34 +89,42 @@ class Windows(dict):
 
     def __init__(self, a_size: list[int], b_size: list[int]):
         super().__init__()
-        self.a_size, self.b_size = a_size, b_size
+        # Turned around, the second list is read at ~id as it stands.
+        self.a_size, self.b_size = a_size, b_size[::-1]
+        self.a_name, self.b_name = list(map(str, range(len(a_size)))), list(map(str, range(len(b_size))))[::-1]
 
     def __missing__(self, window: bytes) -> tuple[bytes, int, bytes]:
         ids = memoryview(window).cast("i").tolist()
-        first = next(k for k, token in enumerate(ids) if token < 0)
-        a, b = ids[:first], [~token for token in ids[first:]]
-        a_size, b_size = self.a_size, self.b_size
-        groups, links = [], array("q")
-        i = j = from_a = from_b = 0
-        # How far the current token of the first tokenizer ends beyond that of the second.
-        ahead = a_size[a[0]] - b_size[b[0]]
+        a_size, b_size, a_name, b_name = self.a_size, self.b_size, self.a_name, self.b_name
+        groups, links = [], []
+        i, j, last = 0, 1, len(ids) - 1
+        while ids[j] >= 0:
+            j += 1
         while True:
-            links.append(a[i] << 32 | b[j])
-            if ahead > 0:
-                j += 1
-                ahead -= b_size[b[j]]
-            elif ahead < 0:
-                i += 1
-                ahead += a_size[a[i]]
-            else:
-                i, j = i + 1, j + 1
-                groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-                if i == len(a):
-                    break
-                from_a, from_b, ahead = i, j, a_size[a[i]] - b_size[b[j]]
+            a, b = ids[i], ids[j]
+            a_names, b_names = a_name[a], b_name[b]
+            links.append(a << 32 | ~b)
+            # How far the current token of the first tokenizer ends beyond that of the second.
+            ahead = a_size[a] - b_size[b]
+            while ahead:
+                if ahead > 0:
+                    j += 1
+                    b = ids[j]
+                    ahead -= b_size[b]
+                    b_names += "," + b_name[b]
+                else:
+                    i += 1
+                    a = ids[i]
+                    ahead += a_size[a]
+                    a_names += "," + a_name[a]
+                links.append(a << 32 | ~b)
+            groups.append(a_names + "|" + b_names)
+            if j == last:
+                break
+            i, j = i + 1, j + 1
         if len(self) >= WINDOWS_KEPT:
             self.clear()
-        found = self[window] = ";".join(groups).encode(), len(groups), links.tobytes()
+        found = self[window] = ";".join(groups).encode(), len(groups), array("q", links).tobytes()
         return found
 
 
