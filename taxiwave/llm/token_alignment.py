@@ -18,6 +18,8 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,25 +191,27 @@ def aligned_texts(docs: DataFrame, byte_level_path: str, pieces_path: str) -> Da
     changes, have no tokens: zeros, and empty groups and links.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(ByteLevel(byte_level_path), Pieces(pieces_path))
         for batch in batches:
-            texts = batch["text"].tolist()
-            sizes = np.cumsum([len(text or b"") for text in texts])
+            ids, texts = batch.columns
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
             done = 0
             while done < len(texts):
                 before = sizes[done - 1] if done else 0
                 to = max(done + 1, int(np.searchsorted(sizes, before + CHUNK)))
-                found = aligner([(text or b"").decode(errors="replace") for text in texts[done:to]])
-                found.insert(0, "doc_id", batch["doc_id"].to_numpy()[done:to])
-                yield found
+                found = aligner([(text or b"").decode(errors="replace") for text in texts[done:to].to_pylist()])
+                # Lists go to Spark as the arrays they are, not number by number.
+                ends = pa.array(np.r_[0, np.cumsum(found["link"].map(len))], pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, np.concatenate(found[name].tolist())) for name in ("link", "times")]
+                plain = [pa.array(found[name]) for name in ("n_a", "n_b", "n_groups", "n_links", "groups")]
+                yield pa.RecordBatch.from_arrays([ids[done:to], *plain, *lists], names=names)
                 done = to
 
-    # Ids travel as text: pandas would turn a column of numbers with nulls into floats.
-    found = docs.select(F.col("doc_id").cast("string"), F.col("text").cast("binary").alias("text")).mapInPandas(
-        run, "doc_id string, n_a long, n_b long, n_groups long, n_links long, groups binary, link array<long>, "
-             "times array<long>")
-    return found.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    fields = "n_a long, n_b long, n_groups long, n_links long, groups binary, link array<long>, times array<long>"
+    names = ["doc_id", *(field.split()[0] for field in fields.split(", "))]
+    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
+        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {fields}")
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
