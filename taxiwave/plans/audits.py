@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators import lateness
 from ..sources.tables import read_table
-from . import rides
+from . import green, rides
 from .reports import all_topic_records
 
 #: Seconds of topic time whose records are ordered together.
@@ -69,3 +70,27 @@ def disagreements(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 def zone_revenue_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows where the stored hourly zone revenue disagrees with the rides topic, to backfill or reload."""
     return disagreements(read_table(spark, data_dir, "zone_revenue_hourly"), rides.hourly_zone_revenue(spark, data_dir))
+
+
+def late_drop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The green trips whose event time closed 5-minute windows too early, and what each made the stream drop.
+
+    A window is closed by the first arrival at least the watermark's delay
+    past its end. ``jump_seconds`` is how far that trip lay ahead of all
+    earlier ones: a large jump points at a wrong clock, many small ones at a
+    delay that is too short.
+    """
+    width, delay = green.FIVE_MINUTES * 1_000_000, green.DELAY_SECONDS * 1_000_000
+    bucket = lambda us: us - F.pmod(us, F.lit(width))
+    trips = lateness.with_max_before(green.timed_trips(spark, data_dir, distinct=False), "event_ts").select(
+        *lateness.ARRIVAL_ORDER, "event_ts", F.unix_micros(F.col("event_ts").cast("timestamp")).alias("t"),
+        F.unix_micros(F.col("m").cast("timestamp")).alias("m"))
+    lost = trips.withColumn("start", bucket(F.col("t"))).where(
+        F.col("start") + width <= F.col("m") - delay).groupBy("start").agg(F.count("*").alias("lost"))
+    # One row per window of time: the first arrival in it, less the delay. The first of all later ones closes a window.
+    first = trips.groupBy(bucket(F.col("t") - delay).alias("start")).agg(
+        F.min(F.struct(*lateness.ARRIVAL_ORDER, "event_ts", "t", "m")).alias("first"))
+    later = Window.orderBy(F.col("start").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    closed = first.join(lost, "start", "full").select("start", "lost", F.min("first").over(later).alias("by")).where("lost > 0")
+    return closed.groupBy("by").agg(F.count("*").alias("windows"), F.sum("lost").alias("dropped")).select(
+        "by.partition", "by.offset", "by.event_ts", F.expr("(by.t - by.m) div 1000000").alias("jump_seconds"), "windows", "dropped")
