@@ -11,16 +11,19 @@ lands and the job goes on from its own checkpoint and state.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..session import fresh_dir
 from ..sources import topics
 from ..sources.result_tables import AppendTable, KeyedTable
 from ..sources.tables import read_table
-from ..streaming.jobs import run_append_job, run_per_record_job
+from ..streaming.jobs import distinct_records_read, run_append_job, run_per_record_job, start_spark_window_job
 from ..streaming.per_record import WindowJobSpec
 from ..streaming.landing import Landing, split_at
 from ..streaming.sources import table_stream
@@ -196,25 +199,42 @@ def full_replay_upsert(spark: SparkSession, data_dir: str, replays: int = 1) ->
     return sink.read()
 
 
-FAN_OUT_JOBS = {
-    "green_zone_trips_5m": (ZONE_TRIPS_5M, schemas.ZONE_TRIPS, schemas.ZONE_TRIPS_KEY),
-    "green_zone_sessions": (ZONE_SESSIONS_5M, schemas.ZONE_SESSIONS, schemas.ZONE_SESSIONS_KEY),
-    "green_hourly_tips": (HOURLY_TIPS, schemas.HOURLY_TIPS, schemas.HOURLY_TIPS_KEY),
+GREEN_JOBS = {
+    "green_zone_trips_5m": (replace(ZONE_TRIPS_5M, complete=True), schemas.ZONE_TRIPS, schemas.ZONE_TRIPS_KEY),
+    "green_zone_sessions": (replace(ZONE_SESSIONS_5M, complete=True), schemas.ZONE_SESSIONS, schemas.ZONE_SESSIONS_KEY),
+    "green_hourly_tips": (replace(HOURLY_TIPS, complete=True), schemas.HOURLY_TIPS, schemas.HOURLY_TIPS_KEY),
 }
 
 
+def start_green_job(spark: SparkSession, data_dir: str, job: str) -> tuple[KeyedTable, StreamingQuery]:
+    """Start one of ``GREEN_JOBS`` over the whole green-trips topic: its result table and its query.
+
+    No record is dropped for lateness, so the table ends up holding the complete answer.
+    """
+    spec, schema, key = GREEN_JOBS[job]
+    sink = result_table(spark, job, schema, key)
+    return sink, start_spark_window_job(green_stream(spark, data_dir), decode_timed_green, spec, sink,
+                                        fresh_dir(spark, "checkpoint"))
+
+
+def green_job_table(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The table that a job of ``GREEN_JOBS`` leaves.
+
+    A second query over the topic writes the records that the job leaves out to its rejects table.
+    """
+    sink, query = start_green_job(spark, data_dir, job)
+    rejected = topics.distinct_records(topics.green_reject_rows(table_stream(spark, data_dir, "green_topic", distinct=False)))
+    run_append_job(spark, rejected, lambda batch: batch, rejects_table(spark, job), fresh_dir(spark, "checkpoint"))
+    query.awaitTermination()
+    return sink.read()
+
+
 def green_jobs_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three jobs reading the green-trips topic independently, each with its own
+    """Three jobs reading the green-trips topic side by side, each with its own
     checkpoint and result table: records each read and rows each wrote."""
-    from dataclasses import replace
-
+    started = {job: start_green_job(spark, data_dir, job) for job in GREEN_JOBS}
     rows = []
-    for job, (spec, schema, key) in FAN_OUT_JOBS.items():
-        sink = _empty_table(spark, job, schema, key)
-        proc = run_per_record_job(spark, green_stream(spark, data_dir), decode_timed_green,
-                                  replace(spec, complete=True), sink, fresh_dir(spark, "state"),
-                                  fresh_dir(spark, "checkpoint"),
-                                  partitions=topic_partitions(spark, data_dir, "green_topic"),
-                                  settle_at_end=True, count_read=True)
-        rows.append((job, proc.records_read(), sink.read().count()))
+    for job, (sink, query) in started.items():
+        query.awaitTermination()
+        rows.append((job, distinct_records_read(query), sink.read().count()))
     return spark.createDataFrame(rows, "job string, records_read bigint, rows_written bigint")

@@ -103,11 +103,14 @@ def start_spark_window_job(stream: DataFrame, decode: Callable[[DataFrame], Data
     ``emit='closed'`` uses append mode (a window is written once the
     watermark passes its end); ``emit='updates'`` uses update mode with the
     watermark held back by the allowed lateness, so late records correct
-    totals already written.
+    totals already written. With ``complete`` there is no watermark and no
+    record is dropped: each batch upserts the windows it changed. Spark has no
+    update mode for sessions, so a complete session job replaces its table.
     """
     records = decode(stream).withColumn("_t", F.col("event_ts").cast("timestamp"))
-    delay = spec.delay_seconds + (spec.allowed_lateness_seconds if spec.emit == "updates" else 0)
-    watermarked = records.withWatermark("_t", f"{int(round(delay * 1000))} milliseconds")
+    if not spec.complete:
+        delay = spec.delay_seconds + (spec.allowed_lateness_seconds if spec.emit == "updates" else 0)
+        records = records.withWatermark("_t", f"{int(round(delay * 1000))} milliseconds")
     if spec.session:
         group = F.session_window("_t", f"{spec.size_seconds} seconds")
     else:
@@ -115,7 +118,7 @@ def start_spark_window_job(stream: DataFrame, decode: Callable[[DataFrame], Data
     aggs = [F.count(F.lit(1)).alias(spec.count_name or "_n")]
     if spec.amount:
         aggs.append(money.exact_total(F.col(spec.amount)).alias("_c"))
-    agg = watermarked.groupBy(group.alias("w"), *spec.keys).agg(*aggs)
+    agg = records.groupBy(group.alias("w"), *spec.keys).agg(*aggs)
     cols = [F.col("w.start").cast("timestamp_ntz").alias("window_start")]
     if spec.session:
         cols.append(F.col("w.end").cast("timestamp_ntz").alias("window_end"))
@@ -127,12 +130,17 @@ def start_spark_window_job(stream: DataFrame, decode: Callable[[DataFrame], Data
     out = agg.select(*cols)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        if spec.session:
+        if spec.session and spec.complete:
+            sink.overwrite(batch)
+        elif spec.session:
             sink.replace_sessions(batch)
         else:
             sink.merge(batch)
 
-    mode = "update" if spec.emit == "updates" else "append"
+    if spec.complete:
+        mode = "complete" if spec.session else "update"
+    else:
+        mode = "update" if spec.emit == "updates" else "append"
     writer = (out.writeStream.outputMode(mode).foreachBatch(each)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -140,6 +148,16 @@ def start_spark_window_job(stream: DataFrame, decode: Callable[[DataFrame], Data
     return writer.start()
 
 
+def distinct_records_read(query: StreamingQuery) -> int:
+    """Records a query has read over all its runs, each once.
+
+    That is what the query's own state for leaving out repeated copies holds.
+    """
+    held = [operator["numRowsTotal"] for progress in query.recentProgress for operator in progress["stateOperators"]
+            if operator["operatorName"] == "dedupe"]
+    return max(held, default=0)
+
+
 def run_append_job(spark: SparkSession, stream: DataFrame,
                    rows: Callable[[DataFrame], DataFrame], table: AppendTable, checkpoint: str,
                    available_now: bool = True, processing_time: str | None = "10 seconds",

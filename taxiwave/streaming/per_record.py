@@ -59,6 +59,7 @@ class WindowJobSpec:
     changed window, for corrections within ``allowed_lateness_seconds``).
     With ``complete`` no record is dropped and every changed window or
     session is written: the complete answer, kept current as data arrives.
+    Only jobs on Spark's own state can be complete.
     """
 
     size_seconds: int
@@ -99,6 +100,8 @@ class PerRecordWindows:
     RETAIN = 3
 
     def __init__(self, spark: SparkSession, spec: WindowJobSpec, state_dir: str, sink: KeyedTable):
+        if spec.complete:
+            raise ValueError("a job that drops nothing needs no per-record watermark")
         self.spark, self.spec, self.sink = spark, spec, sink
         self.state_dir = state_dir.rstrip("/")
         self._written: set[int] = set()
@@ -205,8 +208,7 @@ class PerRecordWindows:
                          .groupBy("topic", "partition").agg(F.max("last_us").alias("last_us"))
                          .collect())
         frontier = {(r["topic"], r["partition"]): r["last_us"] for r in frontier_rows}
-        if settle_all or self.spec.complete:
-            # A job that drops nothing needs no arrival order.
+        if settle_all:
             settle_before = None
         else:
             known = set(frontier) if partitions is None else partitions
@@ -218,16 +220,8 @@ class PerRecordWindows:
         else:
             settled = candidates.where(arrival_us < F.lit(settle_before))
             waiting = candidates.where(arrival_us >= F.lit(settle_before))
-        if not self.spec.complete:
-            # Decoded once: the range cut samples it and then reads it again.
-            settled = settled.checkpoint(eager=True)
-
-        if self.spec.complete:
-            # Repeated copies of a record are one record.
-            with_m = (settled.dropDuplicates(["topic", "partition", "offset"])
-                      .withColumn("m", F.lit(None).cast(T.TimestampType())))
-        else:
-            with_m = lateness.with_max_before(settled, "event_ts")
+        # Decoded once: the range cut samples it and then reads it again.
+        with_m = lateness.with_max_before(settled.checkpoint(eager=True), "event_ts")
         batch_max = with_m.agg(F.max(F.unix_micros(F.col("event_ts").cast("timestamp")))).first()[0]
         new_max = max([v for v in (prev_max, batch_max) if v is not None], default=None)
         m_us = F.greatest(F.unix_micros(F.col("m").cast("timestamp")),
@@ -236,9 +230,7 @@ class PerRecordWindows:
         spec = self.spec
         size_us = _us(spec.size_seconds)
         hold_us = _us(spec.delay_seconds + spec.allowed_lateness_seconds)
-        if spec.complete:
-            dropped = F.lit(False)
-        elif spec.session:
+        if spec.session:
             dropped = m_us.isNotNull() & (t_us + F.lit(size_us) <= m_us - F.lit(_us(spec.delay_seconds)))
         else:
             end_us = t_us - F.pmod(t_us, F.lit(size_us)) + F.lit(size_us)
@@ -288,10 +280,10 @@ class PerRecordWindows:
         open_ = both.groupBy("_w", *keys).agg(*sums).checkpoint(eager=True)
 
         closed_at = None if new_max is None else new_max - _us(spec.delay_seconds)
-        retire_at = None if new_max is None or spec.complete else new_max - _us(
+        retire_at = None if new_max is None else new_max - _us(
             spec.delay_seconds + spec.allowed_lateness_seconds)
         end = F.col("_w") + F.lit(size_us)
-        if spec.emit == "updates" or spec.complete:
+        if spec.emit == "updates":
             changed = batch.select(F.col("_w").alias("_changed"), *[F.col(k).alias(f"_changed_{k}") for k in keys])
             on = F.col("_w") == F.col("_changed")
             for k in keys:
@@ -324,9 +316,7 @@ class PerRecordWindows:
         merged = sessions.stitch(both, keys, spec.size_seconds).checkpoint(eager=True)
 
         closed_at = None if new_max is None else new_max - _us(spec.delay_seconds)
-        if spec.complete:
-            done = merged
-        elif closed_at is not None:
+        if closed_at is not None:
             done = merged.where(F.col("_e") + F.lit(gap_us) <= F.lit(closed_at))
         else:
             done = merged.limit(0)
@@ -348,7 +338,7 @@ class PerRecordWindows:
         # A session that ended more than a gap before the watermark can no
         # longer be extended by a record that is still accepted.
         keep = (merged.where(F.col("_e") + F.lit(2 * gap_us) > F.lit(closed_at))
-                if closed_at is not None and not spec.complete else merged)
+                if closed_at is not None else merged)
         keep.write.mode("overwrite").parquet(f"{self.state_dir}/windows/v={version}")
 
 

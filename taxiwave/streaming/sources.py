@@ -36,16 +36,18 @@ def file_topic_stream(spark: SparkSession, folder: str, file_glob: str | None =
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, distinct: bool = True) -> DataFrame:
     """Stream a topic dump of a data folder, stored as one file or as a folder of part files.
 
     A file stream needs a folder or a pattern; the pattern matches just this table.
     A dump may repeat a record in any later file, so the records already read are
-    part of the query's checkpointed state and each one is delivered once.
+    part of the query's checkpointed state and each one is delivered once. A job
+    that keeps few records can take all copies (``distinct=False``) and drop the
+    repeated ones after its filter, which keeps that state small.
     """
     stream = file_topic_stream(spark, f"{data_dir.rstrip('/')}/{table}.parque[t]",
                                max_files_per_trigger=max_files_per_trigger or FILES_PER_BATCH)
-    return stream.dropDuplicates(list(schemas.RECORD_KEY))
+    return stream.dropDuplicates(list(schemas.RECORD_KEY)) if distinct else stream
 
 
 def kafka_options(bootstrap: str, topic: str, starting_offsets: str = "earliest",
