@@ -191,6 +191,28 @@ def strict_ride_reason(text: Column) -> Column:
     )
 
 
+def field_types(text: Column) -> Column:
+    """``(field, json_type)`` of every top-level key of a JSON object; null for anything else.
+
+    Types are ``string``, ``integer`` (no fraction or exponent), ``decimal``,
+    ``boolean``, ``null``, ``array`` and ``object``. The last value of a repeated key counts.
+    """
+    # Spark reads any value as text and drops the quotes, so strings are marked with a ~ first.
+    marked = F.regexp_replace(text, r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"', '"~$1"')
+    entries = F.map_entries(F.from_json(marked, T.MapType(T.StringType(), T.StringType())))
+
+    def typed(entry: Column) -> Column:
+        value = entry["value"]
+        kind = (F.when(value.isNull(), "null").when(value.startswith("~"), "string").when(value.startswith("["), "array")
+                .when(value.startswith("{"), "object").when(value.isin("true", "false"), "boolean")
+                .when(value.rlike("^-?[0-9]+$"), "integer").otherwise("decimal"))
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), kind.alias("json_type"))
+
+    last = lambda key: F.element_at(F.filter(entries, lambda e: e["key"] == key), -1)
+    return F.when(is_object(parse_object(text, T.StructType([]))),
+                  F.transform(F.array_distinct(F.transform(entries, lambda e: e["key"])), lambda key: typed(last(key))))
+
+
 # --- encoding -------------------------------------------------------------
 
 def nan_to_null(c: Column) -> Column:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .. import schemas
+from ..functions import codec
 from ..operators import lateness
+from ..sources import topics
 from ..sources.tables import read_table
 from . import green, rides
 from .reports import all_topic_records
@@ -94,3 +97,22 @@ def late_drop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     closed = first.join(lost, "start", "full").select("start", "lost", F.min("first").over(later).alias("by")).where("lost > 0")
     return closed.groupBy("by").agg(F.count("*").alias("windows"), F.sum("lost").alias("dropped")).select(
         "by.partition", "by.offset", "by.event_ts", F.expr("(by.t - by.m) div 1000000").alias("jump_seconds"), "windows", "dropped")
+
+
+def topic_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields and JSON types each topic carries and since when, to set schemas and explain nulls.
+
+    A record counts once for each field of its JSON object. One that lacks a
+    field which the topic's publisher writes counts for it as ``missing``.
+    """
+    def typed(table: str, declared: tuple[str, ...]) -> DataFrame:
+        found = topics.read_topic(spark, data_dir, table).withColumn("types", codec.field_types(codec.payload_text()))
+        absent = F.array_except(F.array(*map(F.lit, declared)), F.transform("types", lambda t: t["field"]))
+        missing = F.transform(absent, lambda name: F.struct(name.alias("field"), F.lit("missing").alias("json_type")))
+        return found.select(*schemas.RECORD_KEY, "timestamp", F.concat("types", missing).alias("types"))
+
+    # Only the types are shuffled to leave out repeated copies, not the payloads.
+    records = topics.distinct_records(typed("ride_topic", schemas.RIDE_FIELDS).unionAll(
+        typed("ride_live_topic", schemas.RIDE_FIELDS)).unionAll(typed("green_topic", schemas.GREEN_FIELDS)))
+    return records.select("topic", "timestamp", F.inline("types")).groupBy("topic", "field", "json_type").agg(
+        F.count("*").alias("records"), F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"))

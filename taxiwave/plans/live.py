@@ -116,3 +116,41 @@ def late_correction_history(spark: SparkSession, data_dir: str, allowed_lateness
     history = append_table(spark, "zone_revenue_history", schemas.ZONE_REVENUE_HISTORY)
     write_once(history, correction_history(decoded.read(), allowed_lateness_seconds))
     return history.read()
+
+
+def publish_delay(rides: DataFrame, partitions: DataFrame) -> DataFrame:
+    """When each hour's result could be published, which partition held it back, and what it missed.
+
+    ``rides`` are distinct records with an event time, ``partitions`` the
+    topic's ``topic, partition`` pairs. A partition has passed an hour once it
+    delivered an event time 5 seconds past the hour's end. The first to pass
+    makes the hour ready and the last publishes it; both are null if the topic
+    ends before.
+    """
+    hour = lambda us: us - F.pmod(us, F.lit(HOUR_US))
+    t, place = F.unix_micros("event_ts"), ["topic", "partition"]
+    arrival = F.struct(*lateness.ARRIVAL_ORDER)
+    timed = rides.select(*place, arrival.alias("arrival"), hour(t).alias("start"), hour(t - DELAY_US).alias("passed"))
+
+    # One row per hour and partition: the first arrival in it, less the delay. The first of all later ones passes the hour.
+    first = timed.groupBy(*place, F.col("passed").alias("start")).agg(F.min("arrival").alias("first"))
+    every = partitions.agg(F.collect_set(F.struct(*place))).scalar()
+    asked = timed.select("start").distinct().withColumn("p", F.explode(every)).select(
+        "p.*", "start", F.lit(None).cast(first.schema["first"].dataType).alias("first"))
+    later = Window.partitionBy(*place).orderBy(F.col("start").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    passed = first.unionByName(asked).groupBy(*place, "start").agg(F.min("first").alias("first")).withColumn(
+        "by", F.min("first").over(later))
+    hours = passed.groupBy("start").agg(F.min("by").alias("ready"), F.max("by").alias("last"),
+                                        F.count_if(F.col("by").isNull()).alias("waiting")).select(
+        "start", "ready", F.when(F.col("waiting") == 0, F.col("last")).alias("published"))
+    return timed.join(hours, "start").groupBy("start").agg(
+        F.first("ready").alias("ready"), F.first("published").alias("published"), F.count("*").alias("num_trips"),
+        F.count_if(F.col("arrival") > F.col("published")).alias("missed")).select(
+        F.timestamp_micros("start").cast("timestamp_ntz").alias("window_start"), F.col("ready.timestamp").alias("ready_at"),
+        F.col("published.timestamp").alias("published_at"), F.col("published.partition").alias("held_by"), "num_trips", "missed")
+
+
+def hourly_publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each hour of the live rides job waits for its slowest topic partition, and the rides that come too late."""
+    topic = topics.read_topic(spark, data_dir, TOPIC_TABLE)
+    return publish_delay(topics.distinct_records(decode_timed_rides(topic)), topic.select("topic", "partition"))

@@ -27,7 +27,7 @@ from ..streaming.jobs import distinct_records_read, run_append_job, run_per_reco
 from ..streaming.per_record import WindowJobSpec
 from ..streaming.landing import Landing, split_at
 from ..streaming.sources import table_stream
-from . import rides
+from . import files, green, rides
 from .results import append_table, rejects_table, result_table
 
 # What each windowed job computes.
@@ -206,13 +206,15 @@ GREEN_JOBS = {
 }
 
 
-def start_green_job(spark: SparkSession, data_dir: str, job: str) -> tuple[KeyedTable, StreamingQuery]:
+def start_green_job(spark: SparkSession, data_dir: str, job: str,
+                    sink: KeyedTable | None = None) -> tuple[KeyedTable, StreamingQuery]:
     """Start one of ``GREEN_JOBS`` over the whole green-trips topic: its result table and its query.
 
-    No record is dropped for lateness, so the table ends up holding the complete answer.
+    No record is dropped for lateness, so the table ends up holding the complete
+    answer. Without a ``sink`` the job gets a new table.
     """
     spec, schema, key = GREEN_JOBS[job]
-    sink = result_table(spark, job, schema, key)
+    sink = sink or result_table(spark, job, schema, key)
     return sink, start_spark_window_job(green_stream(spark, data_dir), decode_timed_green, spec, sink,
                                         fresh_dir(spark, "checkpoint"))
 
@@ -238,3 +240,36 @@ def green_jobs_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
         query.awaitTermination()
         rows.append((job, distinct_records_read(query), sink.read().count()))
     return spark.createDataFrame(rows, "job string, records_read bigint, rows_written bigint")
+
+
+def green_clean_run(spark: SparkSession, data_dir: str, tables: dict[str, KeyedTable] | None = None) -> DataFrame:
+    """One clean run from the raw green trip file to its answers.
+
+    The file is published once to an empty topic, the three windowed jobs fill
+    their emptied result tables from it side by side, and the answers are read
+    from there. ``tables`` are the result tables by job, new ones by default.
+    """
+    topic_dir = fresh_dir(spark, "clean-run")
+    files.publish_green_trips_to_topic(spark, data_dir, f"{topic_dir}/green_topic.parquet")
+    sinks = tables or {job: result_table(spark, job, schema, key) for job, (_, schema, key) in GREEN_JOBS.items()}
+    for sink in sinks.values():
+        sink.truncate()
+    started = [start_green_job(spark, topic_dir, job, sinks[job]) for job in GREEN_JOBS]
+    for _, query in started:
+        query.awaitTermination()
+
+    none = F.lit(None)
+    counted = green.green_distance_count(spark, topic_dir).select(F.inline(F.array(*[
+        F.struct(F.lit(answer).alias("answer"), none.cast("timestamp_ntz").alias("window_start"),
+                 none.cast("int").alias("PULocationID"), F.col(count).cast("double").alias("value"))
+        for answer, count in (("messages_sent", "total"), ("long_trips", "matched"))])))
+
+    def top(answer: str, job: str, value: str, *ties: str) -> DataFrame:
+        rows = sinks[job].read()
+        zone = F.col("PULocationID") if "PULocationID" in rows.columns else none.cast("int")
+        return rows.orderBy(F.desc_nulls_last(value), *[F.asc_nulls_last(c) for c in ties]).limit(1).select(
+            F.lit(answer).alias("answer"), "window_start", zone.alias("PULocationID"), F.col(value).cast("double").alias("value"))
+
+    return (counted.unionAll(top("busiest_window", "green_zone_trips_5m", "num_trips", "window_start", "PULocationID"))
+            .unionAll(top("longest_session", "green_zone_sessions", "num_trips", "window_start", "window_end", "PULocationID"))
+            .unionAll(top("top_tip_hour", "green_hourly_tips", "total_tip_amount", "window_start")))

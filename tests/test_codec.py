@@ -162,3 +162,15 @@ def test_broken_numbers_are_left_out_and_stop_nothing(spark):
     total = found.agg(money.exact_sum(F.col("total_amount")).alias("total"), F.count("*").alias("trips"),
                       F.count(timeconv.from_epoch_millis(F.col("tpep_pickup_datetime"))).alias("timed")).first()
     assert (total.total, total.trips, total.timed) == (5.5, 6, 0)
+
+
+def test_field_types_of_odd_objects(spark):
+    # Made-up payloads: repeated and escaped keys, numbers in quotes, long numbers, and text that is no object.
+    texts = [r'{"a": 1, "a": "1", "A": -0, "ab": 1.0, "a b": 1e2}', '{"n": null, "l": [1, "x"], "o": {"k": 1, "k": 2}, "t": true}',
+             r'{"q": "say \"hi\" {", "~": "true", "big": ' + "9" * 45 + ', "huge": 1e999, "": "null"}', "{}", "[1]", '{"a": 1} x', None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select(
+        "i", codec.field_types(F.col("t")).alias("f")).orderBy("i").collect()
+    got = [None if r.f is None else dict(r.f) for r in rows]
+    assert got == [{"a": "string", "A": "integer", "ab": "decimal", "a b": "decimal"},
+                   {"n": "null", "l": "array", "o": "object", "t": "boolean"},
+                   {"q": "string", "~": "string", "big": "integer", "huge": "decimal", "": "string"}, {}, None, None, None]
