@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .staging import Staging
+from .staging import Staging, unused_name
 from .trees import Tree, read_tree
 
 KINDS = ("email", "ip", "card", "phone")
@@ -104,12 +106,33 @@ def strict_spans(text: str) -> list[Span]:
     return spans
 
 
+class Places:
+    """Stretches of a text that are taken; whether another one is free takes a binary search."""
+
+    def __init__(self, spans: list[Span] = ()):
+        taken = sorted((start, end) for _, start, end in spans)
+        self.starts = [start for start, _ in taken]
+        self.ends = list(accumulate((end for _, end in taken), max))
+
+    def free(self, start: int, end: int) -> bool:
+        """Whether the stretch overlaps none that is taken."""
+        before = bisect_left(self.starts, end)
+        return before == 0 or self.ends[before - 1] <= start
+
+    def take(self, start: int, end: int) -> None:
+        """Take a stretch that is free."""
+        at = bisect_left(self.starts, start)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+
+
 def proposals(text: str, taken: list[Span]) -> list[tuple[int, int]]:
     """Spans in looser notations that do not touch a strict span."""
     found = list({m.span(): None for pattern in (DIGIT_RUN, FOUR_NUMBERS) for m in pattern.finditer(text)})
     if re.search(r"[(\[< ]at[)\]> ]", text, re.I) and re.search(r"\w ?[(\[<]?(?:dot|\.)[)\]>]? ?\w", text, re.I):
         found += [m.span() for m in WORDED_ADDRESS.finditer(text)]
-    return [(s, e) for s, e in found if all(e <= a or b <= s for _, a, b in taken)]
+    places = Places(taken)
+    return [(s, e) for s, e in found if places.free(s, e)]
 
 
 def may_be_personal(text: str, start: int, end: int) -> bool:
@@ -216,9 +239,10 @@ class SpanModel:
                 margin = self.margin(trees, features)
                 if margin >= least:
                     scored.append((least - margin, start, end, kind))
-        chosen: list[Span] = []
+        chosen, places = [], Places()
         for _, start, end, kind in sorted(scored):
-            if all(end <= a or b <= start for _, a, b in chosen):
+            if places.free(start, end):
+                places.take(start, end)
                 chosen.append((kind, start, end))
         return chosen
 
@@ -280,8 +304,9 @@ def find_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
             yield pd.DataFrame({k: [[dict(zip(name, s)) for s in spans] for spans in v]
                                 for k, v in (("strict", strict), ("added", added))})
 
-    return docs.withColumn("spans_found", search("text")).select(
-        *[c for c in docs.columns if c not in ("strict", "added")], F.col("spans_found.strict").alias("strict"), F.col("spans_found.added").alias("added"))
+    found = unused_name(docs)
+    return docs.withColumn(found, search("text")).select(
+        *[c for c in docs.columns if c not in ("strict", "added")], f"{found}.strict", f"{found}.added")
 
 
 def redact(docs: DataFrame, model: SpanModel) -> DataFrame:

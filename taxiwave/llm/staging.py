@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import fresh_dir
 
 
+def unused_name(df: DataFrame) -> str:
+    """A name that no column of ``df`` has."""
+    return "x" * (1 + max(map(len, df.columns)))
+
+
 class Staging:
     """Folders written by one run of an operator."""
 
