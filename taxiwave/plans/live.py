@@ -6,15 +6,19 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..functions import money
 from ..operators import lateness
 from ..session import fresh_dir
 from ..sources import topics
+from ..sources.jdbc import DatabaseTable
 from ..sources.tables import read_table
 from ..streaming.jobs import run_append_job, start_spark_window_job
 from ..streaming.landing import Landing
+from ..streaming.sources import kafka_topic_stream
+from .reports import window_summary
 from .restarts import HOURLY_ZONE_REVENUE, decode_timed_rides, ride_batch_rejects
 from .results import append_table, rejects_table, result_table, write_once
 
@@ -64,6 +68,22 @@ def hourly_zone_revenue_spark_stream(spark: SparkSession, data_dir: str) -> Data
     return sink.read()
 
 
+def live_rides_to_database(spark: SparkSession, bootstrap: str, topic: str, table: DatabaseTable, checkpoint: str,
+                           available_now: bool = False) -> StreamingQuery:
+    """Start the hourly zone revenue job from a live broker topic into a keyed database table.
+
+    Closed hours are upserted every ten seconds, so a micro-batch given again
+    leaves the same rows. With ``available_now`` the job stops at the topic's present end.
+    """
+    return start_spark_window_job(kafka_topic_stream(spark, bootstrap, topic), decode_timed_rides, HOURLY_ZONE_REVENUE,
+                                  table, checkpoint, available_now=available_now)
+
+
+def database_hourly_report(spark: SparkSession, table: DatabaseTable, partitions: int = 8) -> DataFrame:
+    """The hourly summary of a zone revenue table in a database, read in parallel ranges of time."""
+    return window_summary(table.read(spark, partitions))
+
+
 def correction_history(rides: DataFrame, allowed_lateness_seconds: int = 600) -> DataFrame:
     """Every version of each hour's revenue per zone, as late rides correct it.
 

@@ -17,17 +17,21 @@ from ..sources.tables import read_table
 TOPIC_TABLES = ("ride_topic", "green_topic")
 
 
-def window_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per stored hour: zones, trips and revenue rounded half away from zero, in time order."""
-    t = read_table(spark, data_dir, "zone_revenue_hourly")
+def window_summary(revenue: DataFrame) -> DataFrame:
+    """Per hour of zone revenue: zones, trips and revenue rounded half away from zero, in time order."""
     exact = F.sum(F.col("total_revenue").cast(T.DecimalType(30, 10)))
-    return (t.groupBy("window_start")
+    return (revenue.groupBy("window_start")
             .agg(F.count(F.lit(1)).alias("locations"),
                  F.sum("num_trips").cast(T.LongType()).alias("total_trips"),
                  F.round(exact, 2).cast(T.DecimalType(38, 2)).alias("revenue"))
             .orderBy("window_start"))
 
 
+def window_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of the stored hourly zone revenue."""
+    return window_summary(read_table(spark, data_dir, "zone_revenue_hourly"))
+
+
 def longest_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored zone session with the most trips, whatever its duration."""
     t = read_table(spark, data_dir, "zone_sessions_5m")

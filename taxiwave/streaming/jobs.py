@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import money
+from ..sources.jdbc import DatabaseTable
 from ..sources.result_tables import AppendTable, KeyedTable
 from .per_record import PerRecordWindows, WindowJobSpec, partition_keys
 
@@ -95,7 +96,7 @@ def run_per_record_job(spark: SparkSession, stream: DataFrame,
 
 
 def start_spark_window_job(stream: DataFrame, decode: Callable[[DataFrame], DataFrame],
-                           spec: WindowJobSpec, sink: KeyedTable, checkpoint: str,
+                           spec: WindowJobSpec, sink: KeyedTable | DatabaseTable, checkpoint: str,
                            available_now: bool = True,
                            processing_time: str | None = "10 seconds") -> StreamingQuery:
     """The windowed job with Spark's own watermark and window operators.
