@@ -174,3 +174,18 @@ def test_field_types_of_odd_objects(spark):
     assert got == [{"a": "string", "A": "integer", "ab": "decimal", "a b": "decimal"},
                    {"n": "null", "l": "array", "o": "object", "t": "boolean"},
                    {"q": "string", "~": "string", "big": "integer", "huge": "decimal", "": "string"}, {}, None, None, None]
+
+
+def parses(df):
+    """How often the plan of ``df`` parses JSON for a row."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+
+
+def test_a_filter_on_the_event_time_does_not_parse_payloads_again(spark):
+    records = spark.createDataFrame([("t", 0, 0, RIDE_OK)], "topic string, partition int, offset long, value string")
+    keep = ("topic", "partition", "offset")
+    for decode in (topics.ride_records, topics.green_records):
+        timed = decode(records, keep=keep, distinct=False).select("decodable", F.unix_micros(F.col("event_ts").cast("timestamp")).alias("us"))
+        assert parses(timed.where("decodable AND us >= 0 AND us < 2000000000000000").select("us")) == 1
+    decoded = topics.ride_records(records, keep=keep, distinct=False)
+    assert decoded.where("event_ts > '2024-01-01'").count() == 1
