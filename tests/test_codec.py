@@ -189,3 +189,9 @@ def test_a_filter_on_the_event_time_does_not_parse_payloads_again(spark):
         assert parses(timed.where("decodable AND us >= 0 AND us < 2000000000000000").select("us")) == 1
     decoded = topics.ride_records(records, keep=keep, distinct=False)
     assert decoded.where("event_ts > '2024-01-01'").count() == 1
+
+
+def test_field_types_parse_a_payload_once_for_its_fields(spark):
+    records = spark.createDataFrame([(RIDE_OK,)], "value string")
+    # Once for the fields, and once to see that the text is one whole object.
+    assert parses(records.select(codec.field_types(F.col("value")).alias("types"))) == 2
