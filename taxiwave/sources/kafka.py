@@ -11,13 +11,16 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
 from .tables import read_if_present
 
+#: Messages that one task sorts, about, when it writes a part of a topic dump.
+BLOCK = 500_000
+
 
 def publish_options(bootstrap: str, topic: str, extra: dict[str, str] | None = None) -> dict[str, str]:
     """Options of the Kafka sink for ``topic``."""
@@ -63,12 +66,18 @@ def publish_to_folder(messages: DataFrame, folder: str, topic: str, partitions:
     a log-append time. One publisher may write to a folder at a time.
     """
     stamp = sent_at or _dt.datetime.now(_dt.timezone.utc)
-    # Offsets follow the order of seq inside each partition's range: the lower
-    # 33 bits of the generated id count the rows of a task.
-    ranged = (messages.select("seq", "value").repartitionByRange(partitions, "seq")
-              .sortWithinPartitions("seq")
-              .select("value", F.spark_partition_id().alias("partition"),
-                      F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("row")))
+    found = messages.agg(F.count("*").alias("n"), F.min("seq").alias("low"), F.max("seq").alias("high")).first()
+    blocks = partitions * max(1, -(-found["n"] // (partitions * BLOCK)))
+    low, width = found["low"] or 0, (found["high"] or 0) - (found["low"] or 0) + 1
+    # Equal ranges of seq, each sorted by a task of its own; a partition is a run of them.
+    placed = messages.select("seq", "value", F.expr(f"int((seq - {low}) * {blocks} div {width})").alias("block"))
+    before = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = placed.groupBy("block").count().withColumn("partition", F.expr(f"int(block div {blocks // partitions})")).select(
+        "block", "partition", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))  # one row per block
+    # The lower 33 bits of the generated id count the rows of a task.
+    ranged = (placed.repartitionById(blocks, "block").sortWithinPartitions("seq")
+              .withColumn("row", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1))
+              .join(F.broadcast(earlier), "block").select("value", "partition", (F.col("earlier") + F.col("row")).alias("row")))
     stored = read_if_present(messages.sparkSession, folder, schemas.TOPIC)
     first = F.lit(0)
     if stored is not None:

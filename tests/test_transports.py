@@ -37,6 +37,19 @@ def test_publishing_again_goes_on_from_the_stored_offsets(spark, tmp_path):
         assert [v for _, v in mine[:half]] == [v for _, v in mine[half:]] == sorted(v for _, v in mine[:half])
 
 
+def test_a_partition_may_be_sorted_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(kafka, "BLOCK", 10)
+    # Every third position is missing, like rows that were not fit to be published.
+    messages = spark.range(90).where("id % 3 > 0").selectExpr("id AS seq", "string(id) AS value")
+    assert kafka.publish_to_folder(messages, str(tmp_path / "topic"), "rides", 2) == 60
+    dump = spark.read.parquet(str(tmp_path / "topic"))
+    rows = sorted((r.partition, r.offset, int(bytes(r.value))) for r in dump.collect())
+    assert [v for _, _, v in rows] == [n for n in range(90) if n % 3]
+    assert [(p, o) for p, o, _ in rows] == [(p, o) for p in range(2) for o in range(30)]
+    sizes = dump.groupBy("_metadata.file_path").count().collect()
+    assert len(sizes) == 6 and max(r["count"] for r in sizes) == 10
+
+
 def test_reading_from_a_time():
     start = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
     options = kafka_options("b:9092", "rides", starting_time=start, max_offsets_per_trigger=5)
